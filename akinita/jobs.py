@@ -98,6 +98,16 @@ def crawl_frontier(spark: SparkSession, folder: str) -> DataFrame:
     return D.crawl_frontier(_crawls(spark, folder), _index(spark, folder))
 
 
+CRAWL_FRONTIER_SQL = """
+SELECT c.crawl_id, CAST(g.page_no AS INTEGER) AS page_no,
+       c.site || '/category/' || c.category || '?pref=' || c.pref || '&page=' || g.page_no
+       || '&ads-per-page=100' AS url
+FROM crawls c
+JOIN (SELECT crawl_id, max(page_no) AS n FROM index_pages GROUP BY crawl_id) m USING (crawl_id)
+CROSS JOIN LATERAL (SELECT unnest(generate_series(1, m.n)) AS page_no) g
+"""
+
+
 def crawl_health(spark: SparkSession, folder: str) -> DataFrame:
     return D.crawl_health(_crawls(spark, folder), _index(spark, folder))
 
@@ -112,11 +122,27 @@ def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return _ledger(spark, folder)
 
 
+# White space a ledger line loses at either end (Unicode white space code points).
+_WHITE = [9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233,
+          8239, 8287, 12288]
+READ_LEDGER_SQL = f"""
+SELECT DISTINCT trim(url, {' || '.join(f'chr({c})' for c in _WHITE)}) AS url
+FROM ledger
+WHERE trim(url, {' || '.join(f'chr({c})' for c in _WHITE)}) <> ''
+"""
+
+
 def usable_pages(spark: SparkSession, folder: str) -> DataFrame:
     ads = _ads(spark, folder)
     return ads.where(landed.usable()).select("seq", "url", "crawl_id").dropDuplicates(["seq"])
 
 
+# Plain SQL stating the same result, over the landed tables as views under their names.
+USABLE_PAGES_SQL = """
+SELECT DISTINCT seq, url, crawl_id FROM ad_pages WHERE status = 200 AND html IS NOT NULL
+"""
+
+
 def _fetch_summary(spark, folder):
     return landed.distinct_fetches(_ads(spark, folder).select("url", "crawl_id", "seq", "status"))
 
@@ -130,6 +156,16 @@ def duplicate_fetches(spark: SparkSession, folder: str) -> DataFrame:
     return per_url.where(F.col("fetches") >= 2)
 
 
+DUPLICATE_FETCHES_SQL = """
+WITH f AS (SELECT DISTINCT url, crawl_id, seq, status FROM ad_pages)
+SELECT url, count(*) AS fetches,
+       count(*) FILTER (WHERE status = 200) AS ok_fetches,
+       count(DISTINCT crawl_id) AS visits,
+       min(seq) FILTER (WHERE status = 200) AS first_ok_seq
+FROM f GROUP BY url HAVING count(*) >= 2
+"""
+
+
 def failed_fetch_retries(spark: SparkSession, folder: str) -> DataFrame:
     per_url = _fetch_summary(spark, folder).groupBy("url").agg(
         F.count(F.lit(1)).alias("attempts"),
@@ -140,6 +176,14 @@ def failed_fetch_retries(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("last.crawl_id").alias("last_crawl_id")))
 
 
+FAILED_FETCH_RETRIES_SQL = """
+WITH f AS (SELECT DISTINCT url, crawl_id, seq, status FROM ad_pages)
+SELECT url, count(*) AS attempts, arg_max(status, seq) AS last_status,
+       arg_max(crawl_id, seq) AS last_crawl_id
+FROM f GROUP BY url HAVING count(*) FILTER (WHERE status = 200) = 0
+"""
+
+
 # --- extraction -------------------------------------------------------------------------
 
 def strip_html(spark: SparkSession, folder: str) -> DataFrame:
