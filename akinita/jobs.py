@@ -19,7 +19,7 @@ from akinita.operators import discover as D
 from akinita.operators import extract as X
 from akinita.operators import merge as M
 from akinita.plans import ingest as I
-from akinita.session import new_work_dir, table_path
+from akinita.session import materialize, new_work_dir, table_path
 from akinita.sources import landed
 from akinita.sources import ledger as L
 from akinita.sources import store as S
@@ -409,8 +409,14 @@ def cross_run_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return stored.join(new, "code").select("code", "stored_rows", "new_pages")
 
 
+def _shared_raw(spark, folder, purpose):
+    """Raw records written once, for jobs that judge them in both modes."""
+    return materialize(X.raw_records(_ads(spark, folder)).drop("table_cells", "list_cells", "cells"),
+                       new_work_dir(spark, purpose) + "/raw")
+
+
 def price_repair_audit(spark: SparkSession, folder: str) -> DataFrame:
-    raw = X.raw_records(_ads(spark, folder))
+    raw = _shared_raw(spark, folder, "repair-audit")
     compat = C.judge_raw(raw, True, keep=["price_v"]).where(F.col("reject_reason").isNull())
     changed = compat.where(F.col("price") != F.col("price_v"))
     corrected = C.judge_raw(raw, False).where(F.col("reject_reason").isNull()).select(
@@ -431,7 +437,7 @@ def _differs(name, dtype):
 
 
 def compat_differences(spark: SparkSession, folder: str) -> DataFrame:
-    raw = X.raw_records(_ads(spark, folder))
+    raw = _shared_raw(spark, folder, "compat-diff")
     a = C.judge_raw(raw, True).where(F.col("reject_reason").isNull()).drop("reject_reason", "raw_attrs")
     b = C.judge_raw(raw, False).where(F.col("reject_reason").isNull()).drop("reject_reason", "raw_attrs")
     types = dict((n, t.simpleString()) for n, t in schema.LISTING_TYPES)

@@ -41,3 +41,12 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 def table_path(sf_dir: str, name: str) -> str:
     return sf_dir.rstrip("/") + f"/{name}.parquet"
+
+
+def materialize(df, path: str):
+    """Write an intermediate table into the shared state folder and read it back.
+
+    Cuts the lineage (a lost executor does not re-run earlier stages) and lets several
+    consumers of one result share one computation."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
