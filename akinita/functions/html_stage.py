@@ -261,10 +261,16 @@ def scan_ad_page(html, keep_text=False):
 
 def scan_index_page(html):
     """Return the cards of one listing page in document order: list of href or None."""
+    return [href for href, _ in scan_index_cards(html)]
+
+
+def scan_index_cards(html):
+    """Cards of one listing page in document order: (href or None, whether the card has
+    an image link element in its body, with or without href)."""
     s = IndexPageScanner()
     s.feed(html)
     s.close()
-    return [c[0] for c in s.cards]
+    return [(c[0], c[2]) for c in s.cards]
 
 
 AD_SCAN_FIELDS = [
@@ -283,6 +289,7 @@ AD_SCAN_FIELDS = [
 CARD_TYPE = T.StructType([
     T.StructField("card_pos", T.IntegerType(), False),
     T.StructField("href", T.StringType()),
+    T.StructField("linked", T.BooleanType(), False),
 ])
 INDEX_SCAN_FIELDS = [
     T.StructField("cards", T.ArrayType(CARD_TYPE, containsNull=False)),
@@ -322,7 +329,8 @@ def _ad_batches(iterator, html_col, passthrough, keep_text):
 
 def _index_batches(iterator, html_col, passthrough):
     card_type = pa.struct([pa.field("card_pos", pa.int32(), nullable=False),
-                           pa.field("href", pa.string())])
+                           pa.field("href", pa.string()),
+                           pa.field("linked", pa.bool_(), nullable=False)])
     for batch in iterator:
         htmls = batch.column(html_col).to_pylist()
         cards, errors = [], []
@@ -332,8 +340,9 @@ def _index_batches(iterator, html_col, passthrough):
                 errors.append(None)
                 continue
             try:
-                hrefs = scan_index_page(h)
-                cards.append([{"card_pos": i + 1, "href": x} for i, x in enumerate(hrefs)])
+                found = scan_index_cards(h)
+                cards.append([{"card_pos": i + 1, "href": x, "linked": linked}
+                              for i, (x, linked) in enumerate(found)])
                 errors.append(None)
             except Exception as exc:  # unreadable listing page: counted as failed, never fatal
                 cards.append(None)

@@ -392,6 +392,28 @@ def offer_prices(spark: SparkSession, folder: str) -> DataFrame:
     return first.select("code", "transaction", "price", "area", "price_per_sqm", "negotiable")
 
 
+def listing_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ad code, every accepted page across visits: how often and under how many URLs it
+    was seen, when first and last, and its first, last, lowest and highest price.
+
+    Keep-first keeps one row per code; this keeps the movement it hides (reposts, price
+    changes). All figures are aggregates with partial aggregation, so a code seen on a
+    large share of all pages is reduced inside each task."""
+    accepted = C.clean_listings(_ads(spark, folder), compat=False).where(F.col("code").isNotNull())
+    ads = _ads(spark, folder).select("seq", "fetched_at").dropDuplicates(["seq"])
+    rows = accepted.select("code", "url", "seq", "crawl_id", "price").join(ads, "seq")
+    return rows.groupBy("code").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.count_distinct("url").alias("urls"),
+        F.count_distinct("crawl_id").alias("visits"),
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
+        F.min_by("price", "seq").alias("first_price"),
+        F.max_by("price", "seq").alias("last_price"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"))
+
+
 def code_collisions(spark: SparkSession, folder: str) -> DataFrame:
     accepted = C.clean_listings(_ads(spark, folder), compat=True).where(F.col("code").isNotNull())
     per_code = accepted.groupBy("code").agg(

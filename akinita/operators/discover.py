@@ -24,8 +24,9 @@ from akinita.functions.html_stage import scan_index_pages
 def index_page_cards(index_pages: DataFrame) -> DataFrame:
     """One row per landed (crawl_id, page_no): ``ok`` and the cards of its chosen fetch.
 
-    ``cards`` is NULL for a failed page, else the cards (``card_pos``, ``href``) of the
-    earliest status-200 fetch; ``fetches`` counts its landed rows.
+    ``cards`` is NULL for a failed page, else the cards (``card_pos``, ``href``,
+    ``linked``) of the earliest status-200 fetch. Copies of one fetch are identical, so
+    which of them is taken does not matter.
     """
     scanned = scan_index_pages(
         index_pages.select("crawl_id", "page_no", "status", "fetched_at", "html"))
@@ -113,7 +114,7 @@ def crawl_health(crawls: DataFrame, index_pages: DataFrame) -> DataFrame:
     per_page = pages.select(
         "crawl_id", "page_no", "ok", "end_page", "kept",
         F.size(F.coalesce(kept_cards, F.array())).alias("n_cards"),
-        F.size(F.filter(F.coalesce(kept_cards, F.array()), lambda c: c["href"].isNull()))
+        F.size(F.filter(F.coalesce(kept_cards, F.array()), lambda c: ~c["linked"]))
         .alias("n_unlinked"))
     summary = per_page.groupBy("crawl_id").agg(
         F.count(F.lit(1)).alias("pages"),

@@ -83,3 +83,21 @@ def test_compat_differences_cover_both_modes(spark, odd):
                                   and getattr(jobs, n).__module__ == jobs.__name__])
 def test_every_job_runs_on_odd_rows(spark, odd, name):
     getattr(jobs, name)(spark, odd).count()
+
+
+def test_listing_history_matches_a_direct_count(spark, odd):
+    got = {r["code"]: r for r in jobs.listing_history(spark, odd).collect()}
+    rows = jobs.clean_listings_corrected(spark, odd).where(F.col("code").isNotNull()).collect()
+    fetched = {r["seq"]: r["fetched_at"] for r in
+               spark.read.parquet(table_path(odd, "ad_pages")).select("seq", "fetched_at").collect()}
+    by_code = {}
+    for r in rows:
+        by_code.setdefault(r["code"], []).append(r)
+    assert set(got) == set(by_code)
+    for code, rs in by_code.items():
+        rs.sort(key=lambda r: r["seq"])
+        g = got[code]
+        assert g["pages"] == len(rs)
+        assert g["urls"] == len({r["url"] for r in rs})
+        assert g["first_price"] == rs[0]["price"] and g["last_price"] == rs[-1]["price"]
+        assert g["first_seen"] == min(fetched[r["seq"]] for r in rs)
