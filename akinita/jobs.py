@@ -144,7 +144,9 @@ SELECT DISTINCT seq, url, crawl_id FROM ad_pages WHERE status = 200 AND html IS
 
 
 def _fetch_summary(spark, folder):
-    return landed.distinct_fetches(_ads(spark, folder).select("url", "crawl_id", "seq", "status"))
+    # Copies of a landing are identical, so distinct rows are distinct fetches; a distinct
+    # over these fixed columns runs as a hash aggregate.
+    return _ads(spark, folder).select("url", "crawl_id", "seq", "status").distinct()
 
 
 def duplicate_fetches(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,9 @@ def index_page_cards(index_pages: DataFrame) -> DataFrame:
     scanned = scan_index_pages(
         index_pages.select("crawl_id", "page_no", "status", "fetched_at", "html"))
     good = (F.col("status") == 200) & F.col("html_ok")
-    scanned = scanned.withColumn("html_ok", F.col("cards").isNotNull())
+    # One shuffle of the compact card lists by visit serves both the per-page choice
+    # below and every later per-visit step (end of listing, first occurrences).
+    scanned = scanned.withColumn("html_ok", F.col("cards").isNotNull()).repartition("crawl_id")
     return (scanned
             .groupBy("crawl_id", "page_no")
             .agg(F.max(good).alias("ok"),

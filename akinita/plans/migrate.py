@@ -26,7 +26,8 @@ from akinita.operators import merge as M
 def _scale_back(price, area, unit):
     k = F.round(F.log10(unit * area / price))
     ok = (price > 0) & (area > 0) & (unit > 0) & (F.abs(k) >= 1) & (F.abs(k) <= 3)
-    return F.when(ok, price * F.pow(F.lit(10.0), k)).otherwise(price)
+    scaled = F.when(k < 0, price / F.pow(F.lit(10.0), -k)).otherwise(price * F.pow(F.lit(10.0), k))
+    return F.when(ok, scaled).otherwise(price)
 
 
 def migrate_stored(stored_typed: DataFrame) -> DataFrame:
