@@ -335,8 +335,8 @@ def _index_batches(iterator, html_col, passthrough):
         htmls = batch.column(html_col).to_pylist()
         cards, errors = [], []
         for h in htmls:
-            if h is None:
-                cards.append(None)
+            if h is None:  # no body: no cards
+                cards.append([])
                 errors.append(None)
                 continue
             try:

@@ -24,16 +24,17 @@ from akinita.functions.html_stage import scan_index_pages
 def index_page_cards(index_pages: DataFrame) -> DataFrame:
     """One row per landed (crawl_id, page_no): ``ok`` and the cards of its chosen fetch.
 
-    ``cards`` is NULL for a failed page, else the cards (``card_pos``, ``href``,
-    ``linked``) of the earliest status-200 fetch. Copies of one fetch are identical, so
-    which of them is taken does not matter.
+    ``cards`` is NULL for a failed page (no status-200 fetch), else the cards
+    (``card_pos``, ``href``, ``linked``) of the earliest status-200 fetch; a fetch
+    without a body has no cards. Copies of one fetch are identical, so which of them is
+    taken does not matter.
     """
     scanned = scan_index_pages(
         index_pages.select("crawl_id", "page_no", "status", "fetched_at", "html"))
-    good = (F.col("status") == 200) & F.col("html_ok")
+    good = F.col("status") == 200
     # One shuffle of the compact card lists by visit serves both the per-page choice
     # below and every later per-visit step (end of listing, first occurrences).
-    scanned = scanned.withColumn("html_ok", F.col("cards").isNotNull()).repartition("crawl_id")
+    scanned = scanned.repartition("crawl_id")
     return (scanned
             .groupBy("crawl_id", "page_no")
             .agg(F.max(good).alias("ok"),

@@ -77,3 +77,9 @@ def test_ledger_lines_are_stripped(spark, line):
     from akinita.sources.ledger import strip_lines
     df = spark.createDataFrame([(line,), ("  ",)], schema.LEDGER)
     assert [r["url"] for r in strip_lines(df).collect()] == ["u"]
+
+
+def test_ok_fetch_without_body_is_an_empty_page(spark):
+    index = _index(spark, [(1, 1, 200, ["/a"], 1), (1, 2, 200, None, 2), (1, 3, 200, ["/c"], 3)])
+    pages = D.until_first_empty_page(D.index_page_cards(index)).orderBy("page_no").collect()
+    assert [(r["page_no"], r["ok"]) for r in pages] == [(1, True)]
