@@ -133,8 +133,8 @@ WHERE trim(url, {' || '.join(f'chr({c})' for c in _WHITE)}) <> ''
 
 
 def usable_pages(spark: SparkSession, folder: str) -> DataFrame:
-    ads = _ads(spark, folder)
-    return ads.where(landed.usable()).select("seq", "url", "crawl_id").dropDuplicates(["seq"])
+    # Copies of a landing are identical: distinct rows are distinct fetches.
+    return _ads(spark, folder).where(landed.usable()).select("seq", "url", "crawl_id").distinct()
 
 
 # Plain SQL stating the same result, over the landed tables as views under their names.
