@@ -68,14 +68,22 @@ class _Scanner(HTMLParser):
         self.stack = []
         self.active = []  # text buffers of open capturing elements, aligned with the stack
 
+    # Tags whose attributes the scanner looks at; others only enter the stack.
+    WATCHED = frozenset()
+
+    def updatepos(self, i, j):
+        # Line and column bookkeeping only serves error messages; skip it.
+        return j
+
     # -- element stack ---------------------------------------------------------------
     def _open(self, tag, attrs_list):
-        attrs = {}
-        for k, v in attrs_list:
-            attrs[k] = "" if v is None else v
         frame = _Frame(tag)
         self.stack.append(frame)
-        self.on_open(frame, attrs)
+        if tag in self.WATCHED:
+            attrs = {}
+            for k, v in attrs_list:
+                attrs[k] = "" if v is None else v
+            self.on_open(frame, attrs)
         return frame
 
     def _capture(self, frame, buf):
@@ -120,6 +128,8 @@ class _Scanner(HTMLParser):
 class AdPageScanner(_Scanner):
     """Collects what an ad page contributes: attribute cells, title, description, map link."""
 
+    WATCHED = frozenset(["td", "dl", "dt", "dd", "h1", "div", "p", "a"])
+
     def __init__(self, keep_text=False):
         super().__init__()
         self.text = [] if keep_text else None
@@ -189,6 +199,8 @@ class AdPageScanner(_Scanner):
 class IndexPageScanner(_Scanner):
     """Collects the ad cards of a listing page, with the link of each card."""
 
+    WATCHED = frozenset(["article", "div", "a"])
+
     def __init__(self):
         super().__init__()
         self.cards = []  # [href or None]
