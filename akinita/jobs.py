@@ -507,6 +507,10 @@ def export_listings_csv(spark: SparkSession, folder: str) -> DataFrame:
     return S.read_listings_csv(spark, path)
 
 
+# A snapshot and a CSV round trip both give back the stored rows as they are.
+STORED_ROWS_SQL = "SELECT " + ", ".join(schema.STORED_COLUMNS) + " FROM stored_listings"
+
+
 def safety_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     src = table_path(folder, "stored_listings")
     written = S.snapshot_listings(spark, src, new_work_dir(spark, "snapshot"))

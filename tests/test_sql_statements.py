@@ -15,6 +15,8 @@ PAIRS = [
     (jobs.failed_fetch_retries, jobs.FAILED_FETCH_RETRIES_SQL),
     (jobs.crawl_frontier, jobs.CRAWL_FRONTIER_SQL),
     (jobs.read_ledger, jobs.READ_LEDGER_SQL),
+    (jobs.safety_snapshot, jobs.STORED_ROWS_SQL),
+    (jobs.export_listings_csv, jobs.STORED_ROWS_SQL),
 ]
 
 
