@@ -416,6 +416,24 @@ def listing_history(spark: SparkSession, folder: str) -> DataFrame:
         F.max("price").alias("max_price"))
 
 
+def unit_price_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit price per location, property type and transaction over the deduplicated offers
+    (corrected cleaning, first accepted page per code): listings, lower quartile, median,
+    upper quartile, lowest and highest. Quantiles use ``percentile_approx``, a mergeable
+    sketch with partial aggregation, so a crowded location never lands in one task."""
+    accepted = C.clean_listings(_ads(spark, folder), compat=False)
+    rows = M.new_order(accepted.withColumn("started_at", F.lit(None).cast("timestamp")),
+                       by_visit=False)
+    offers = M.dedup_first(rows, compat=False).where(F.col("price_per_sqm").isNotNull())
+    q = F.percentile_approx("price_per_sqm", [0.25, 0.5, 0.75], 10000)
+    return (offers.groupBy("location", "type", "transaction")
+            .agg(F.count(F.lit(1)).alias("listings"), q.alias("q"),
+                 F.min("price_per_sqm").alias("lowest"), F.max("price_per_sqm").alias("highest"))
+            .select("location", "type", "transaction", "listings",
+                    F.col("q")[0].alias("lower_quartile"), F.col("q")[1].alias("median"),
+                    F.col("q")[2].alias("upper_quartile"), "lowest", "highest"))
+
+
 def code_collisions(spark: SparkSession, folder: str) -> DataFrame:
     accepted = C.clean_listings(_ads(spark, folder), compat=True).where(F.col("code").isNotNull())
     per_code = accepted.groupBy("code").agg(
@@ -546,6 +564,28 @@ def migrate_stored_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- runs -------------------------------------------------------------------------------
 
+def stale_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Ads that left their feed: URLs listed on the kept pages of some visit but on none
+    of the feed's later finished visits, with the last visit that listed them.
+
+    A feed is one (site, category, pref). Visits that stopped early are not taken as
+    evidence of absence. Everything is a grouped maximum per (feed, URL) and per feed,
+    so no feed or URL is collected into one task."""
+    crawls = _crawls(spark, folder)
+    feed = ["site", "category", "pref"]
+    visits = crawls.select("crawl_id", *feed, "started_at", "finished_at")
+    links = I.visit_links(_index(spark, folder), crawls).select("crawl_id", "url")
+    seen = links.join(visits, "crawl_id")
+    last_seen = seen.groupBy(*feed, "url").agg(
+        F.max(F.struct("started_at", "crawl_id")).alias("last"))
+    last_finished = (visits.where(F.col("finished_at").isNotNull()).groupBy(*feed)
+                     .agg(F.max(F.struct("started_at", "crawl_id")).alias("feed_last")))
+    return (last_seen.join(last_finished, feed)
+            .where(F.col("last") < F.col("feed_last"))
+            .select("url", "pref", F.col("last.crawl_id").alias("last_seen_crawl_id"),
+                    F.col("last.started_at").alias("last_seen_at")))
+
+
 def run_counts(spark: SparkSession, folder: str) -> DataFrame:
     crawls, ads = _crawls(spark, folder), _ads(spark, folder)
     found = D.discover_new_urls(_index(spark, folder), crawls, _ledger(spark, folder))

@@ -101,3 +101,46 @@ def test_listing_history_matches_a_direct_count(spark, odd):
         assert g["urls"] == len({r["url"] for r in rs})
         assert g["first_price"] == rs[0]["price"] and g["last_price"] == rs[-1]["price"]
         assert g["first_seen"] == min(fetched[r["seq"]] for r in rs)
+
+
+def test_unit_price_by_location_matches_a_direct_count(spark, odd):
+    got = {(r["location"], r["type"], r["transaction"]): r
+           for r in jobs.unit_price_by_location(spark, odd).collect()}
+    rows = sorted(jobs.clean_listings_corrected(spark, odd).collect(), key=lambda r: r["seq"])
+    first = {}
+    for r in rows:
+        key = r["code"] if r["code"] is not None else ("url", r["url"])
+        first.setdefault(key, r)
+    groups = {}
+    for r in first.values():
+        if r["price_per_sqm"] is not None:
+            groups.setdefault((r["location"], r["type"], r["transaction"]), []).append(r["price_per_sqm"])
+    assert set(got) == set(groups)
+    for k, vals in groups.items():
+        vals.sort()
+        g = got[k]
+        assert g["listings"] == len(vals)
+        assert g["lowest"] == vals[0] and g["highest"] == vals[-1]
+        assert g["median"] == vals[(len(vals) - 1) // 2]
+
+
+def test_stale_listings_matches_a_direct_scan(spark, odd):
+    from akinita.plans import ingest as I
+    from akinita.sources import landed
+    crawls = landed.read_crawls(spark, table_path(odd, "crawls"))
+    index = landed.read_index_pages(spark, table_path(odd, "index_pages"))
+    visits = {r["crawl_id"]: r for r in crawls.collect()}
+    seen = {}
+    for r in I.visit_links(index, crawls).collect():
+        v = visits[r["crawl_id"]]
+        k = ((v["site"], v["category"], v["pref"]), r["url"])
+        seen[k] = max(seen.get(k, (v["started_at"], v["crawl_id"])), (v["started_at"], v["crawl_id"]))
+    feed_last = {}
+    for v in visits.values():
+        if v["finished_at"] is not None:
+            f = (v["site"], v["category"], v["pref"])
+            feed_last[f] = max(feed_last.get(f, (v["started_at"], v["crawl_id"])),
+                               (v["started_at"], v["crawl_id"]))
+    want = {(url, last[1]) for (f, url), last in seen.items() if f in feed_last and last < feed_last[f]}
+    got = {(r["url"], r["last_seen_crawl_id"]) for r in jobs.stale_listings(spark, odd).collect()}
+    assert got == want
