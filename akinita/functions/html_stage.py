@@ -46,13 +46,12 @@ CELL_TRIM = "(,.)€ \n"
 
 
 class _Frame:
-    __slots__ = ("tag", "n_bufs", "kind", "payload")
+    __slots__ = ("tag", "n_bufs", "kind")
 
     def __init__(self, tag):
         self.tag = tag
         self.n_bufs = 0
         self.kind = None
-        self.payload = None
 
 
 def _classes(attrs):

@@ -176,10 +176,6 @@ def translate_column(name: str, c: Column, compat: bool = True) -> Column:
 
 # --- page structure ---------------------------------------------------------------------
 
-def trim_cell(c: Column) -> Column:
-    return F.btrim(c, F.lit(vocab.CELL_TRIM))
-
-
 def trim_description(c: Column) -> Column:
     return F.btrim(F.btrim(F.btrim(c, F.lit(" \n")), F.lit("\n")), F.lit("()"))
 

@@ -114,6 +114,3 @@ ENGLISH_MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep",
 NOT_OFFERS = ["Ζήτηση για Ενοικίαση", "Ζήτηση για Αγορά", "Ανταλλαγή"]
 SALE = "Πώληση"
 NEGOTIABLE_WORD = "Συζητήσιμη"
-
-# Characters trimmed from both ends of every attribute cell.
-CELL_TRIM = "(,.)€ \n"
