@@ -7,6 +7,7 @@ Layout of a store folder (all Parquet unless noted)::
     snapshots/v=000001/  copy of the table taken before a run writes
     ledger/run=<id>/     URLs appended by one run
     run_log/run=<id>/    audit rows of one run
+    run_log_text/        the same rows as text lines, ``dd-MM-yyyy HH:mm : message``
 
 A version is written completely before the ledger is appended, and a run writes its
 folders by name, so a rerun of the same run replaces them instead of adding twice.
@@ -185,3 +186,27 @@ def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
     present = set(raw.columns)
     return raw.select(*[(F.col(c) if c in present else F.lit(None).cast("string")).alias(c)
                         for c in schema.STORED_COLUMNS])
+
+
+# --- run log as text --------------------------------------------------------------------
+
+# Message of each run-log metric in the text log: the count goes in place of {}.
+RUN_LOG_MESSAGES = [("new_urls", "Got {} new urls."), ("scraped", "Scraped {} entities.")]
+
+
+def run_log_lines(log: DataFrame) -> DataFrame:
+    """The run log as text lines, ``dd-MM-yyyy HH:mm : message``, one per metric row."""
+    message = F.lit(None).cast("string")
+    for metric, text in RUN_LOG_MESSAGES:
+        head, tail = text.split("{}")
+        message = F.when(F.col("metric") == metric,
+                         F.concat(F.lit(head), F.col("value").cast("string"), F.lit(tail))
+                         ).otherwise(message)
+    stamp = F.date_format(F.col("ts"), "dd-MM-yyyy HH:mm")
+    return log.select(F.concat(stamp, F.lit(" : "), message).alias("value"))
+
+
+def append_run_log_text(log: DataFrame, path: str) -> str:
+    """Append one run's log lines as a text part under ``path``."""
+    run_log_lines(log).write.mode("append").text(path)
+    return path

@@ -44,3 +44,14 @@ def test_dedup_twice_is_dedup_once(spark):
     once = M.dedup_first(M.new_order(new))
     twice = M.dedup_first(once)
     assert sorted(r["seq"] for r in once.collect()) == sorted(r["seq"] for r in twice.collect()) == [3, 4]
+
+
+def test_run_log_lines(spark):
+    import datetime as dt
+
+    from akinita.sources.store import run_log_lines
+    log = spark.createDataFrame(
+        [(7, dt.datetime(2026, 6, 3, 9, 5), "new_urls", 12), (7, dt.datetime(2026, 6, 3, 9, 5), "scraped", 10)],
+        "run_id bigint, ts timestamp, metric string, value bigint")
+    assert sorted(r["value"] for r in run_log_lines(log).collect()) == [
+        "03-06-2026 09:05 : Got 12 new urls.", "03-06-2026 09:05 : Scraped 10 entities."]
