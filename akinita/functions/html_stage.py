@@ -242,7 +242,9 @@ class IndexPageScanner(_Scanner):
 
 
 def scan_ad_page(html, keep_text=False):
-    """Return the raw extraction of one ad page as a dict (no trimming)."""
+    """Return what one ad page contributes, as a dict: untrimmed table and list cell
+    texts, the trimmed cells with their label map (NULL when they do not pair up), the
+    first heading, the second paragraph of the description block and the map link."""
     s = AdPageScanner(keep_text=keep_text)
     s.feed(html)
     # Text of the whole page is taken before close(), which would flush an
