@@ -32,7 +32,7 @@ from akinita.llm.words import Words, sums, text_slices
 from akinita.session import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-REMEMBERED = 200_000
+REMEMBERED = 300_000
 
 
 def byte_symbols() -> list[str]:
@@ -64,15 +64,16 @@ class ForcedBoundaryBPE:
         self.symbols = byte_symbols()
         self.starts = [vocab[s] for s in self.symbols]
         self.finals = [vocab[s + self.end] for s in self.symbols]
-        self.merges = {}
+        self.ranks, self.merged = {}, []
         for rank, pair in enumerate(model["merges"]):
             a, b = pair.split(" ") if isinstance(pair, str) else pair
-            self.merges[vocab[a], vocab[b]] = rank, vocab[a + b]
+            self.ranks[vocab[a], vocab[b]] = rank
+            self.merged.append(vocab[a + b])
         value = {s: b for b, s in enumerate(self.symbols)}
-        self.joinable = np.zeros((256, 256), bool)
+        self.inside = set()  # byte pairs within tokens; all others force a boundary
         for token in vocab:
-            inside = [value[c] for c in token.removesuffix(self.end)]
-            self.joinable[inside[:-1], inside[1:]] = True
+            own = [value[c] for c in token.removesuffix(self.end)]
+            self.inside.update(zip(own, own[1:]))
         self.pieces: dict[str, tuple[int, ...]] = {}
         self.fragments: dict[tuple[bytes, bool], tuple[int, ...]] = {}
 
@@ -81,46 +82,48 @@ class ForcedBoundaryBPE:
         ids = [self.starts[b] for b in raw]
         if final:
             ids[-1] = self.finals[raw[-1]]
-        merges = self.merges
-        if len(ids) < 48:
-            while len(ids) > 1:
-                found = [merges[p] + (i,) for i, p in enumerate(zip(ids, ids[1:])) if p in merges]
-                if not found:
-                    break
-                _, new, at = min(found, key=lambda m: (m[0], m[2]))
-                ids[at:at + 2] = [new]
+        known, merged, none = self.ranks, self.merged, len(self.merged)
+        ranks = [known.get(p, none) for p in zip(ids, ids[1:])]
+        if len(ids) < 64:
+            while ranks and (rank := min(ranks)) < none:
+                i = ranks.index(rank)
+                ids[i] = merged[rank]
+                del ids[i + 1], ranks[i]
+                if i:
+                    ranks[i - 1] = known.get((ids[i - 1], ids[i]), none)
+                if i < len(ranks):
+                    ranks[i] = known.get((ids[i], ids[i + 1]), none)
             return tuple(ids)
         # Long fragments: a heap of merges over a linked list, as rescanning is quadratic.
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        heap = [(merges[p][0], i, p) for i, p in enumerate(zip(ids, ids[1:])) if p in merges]
+        heap = [(rank, i) for i, rank in enumerate(ranks) if rank < none]
         heapq.heapify(heap)
         while heap:
-            _, i, pair = heapq.heappop(heap)
+            rank, i = heapq.heappop(heap)
             j = after[i]
-            if j >= len(ids) or (ids[i], ids[j]) != pair:
+            if j >= len(ids) or known.get((ids[i], ids[j])) != rank:
                 continue
-            ids[i], ids[j] = merges[pair][1], -1
+            ids[i], ids[j] = merged[rank], -1
             after[i] = after[j]
             if after[i] < len(ids):
                 before[after[i]] = i
             for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b < len(ids) and (p := (ids[a], ids[b])) in merges:
-                    heapq.heappush(heap, (merges[p][0], a, p))
+                if a >= 0 and b < len(ids) and (p := (ids[a], ids[b])) in known:
+                    heapq.heappush(heap, (known[p], a))
         return tuple(x for x in ids if x >= 0)
 
     def word(self, word: str) -> tuple[int, ...]:
         """Ids of one word of the split pattern, cut where no token crosses."""
-        raw, out, start = word.encode("utf-8", "replace"), (), 0
-        joinable = self.joinable
-        for cut in range(1, len(raw) + 1):
-            if cut == len(raw) or not joinable[raw[cut - 1], raw[cut]]:
-                key = raw[start:cut], cut == len(raw)
-                ids = self.fragments.get(key)
-                if ids is None:
-                    if len(self.fragments) >= REMEMBERED:
-                        self.fragments.clear()
-                    ids = self.fragments[key] = self.fragment(*key)
-                out, start = out + ids, cut
+        raw, out, start, inside = word.encode("utf-8", "replace"), (), 0, self.inside
+        cuts = [i for i, pair in enumerate(zip(raw, raw[1:]), 1) if pair not in inside]
+        for cut in (*cuts, len(raw)):
+            key = raw[start:cut], cut == len(raw)
+            ids = self.fragments.get(key)
+            if ids is None:
+                if len(self.fragments) >= REMEMBERED:
+                    self.fragments.clear()
+                ids = self.fragments[key] = self.fragment(*key)
+            out, start = out + ids, cut
         return out
 
     def piece(self, piece: str) -> tuple[int, ...]:

@@ -23,8 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from akinita.llm.lines import normalised
-from akinita.llm.words import Words, text_slices
+from akinita.llm.words import Words, plain, text_slices
 from akinita.session import table_path
 
 WIDTH = 5
@@ -52,7 +51,7 @@ def shingle_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shingle_texts(text: str) -> set[str]:
-    words = text.split()
+    words = plain(text).split(" ")
     return {" ".join(words[i:i + WIDTH]) for i in range(len(words) - WIDTH + 1)}
 
 
@@ -72,9 +71,9 @@ class ItemIndex:
 
     def __init__(self, ids: list[int], texts: pa.Array, containment: float):
         self.ids, self.containment = ids, containment
-        plain = normalised(pc.fill_null(texts, ""))
-        self.shingles = [shingle_texts(t) for t in plain.to_pylist()]
-        words = Words(plain)
+        texts = pc.fill_null(texts, "")
+        self.shingles = [shingle_texts(t) for t in texts.to_pylist()]
+        words = Words(texts).cores()
         hashes, starts = shingle_hashes(words)
         sketches: dict[int, list] = {}
         for item, (a, b) in enumerate(zip(words.offsets, words.offsets[1:])):
@@ -116,12 +115,11 @@ class ItemIndex:
         """Per text the contained items with the exact share of their shingles."""
         out: list[list[dict]] = []
         for part in text_slices(texts):
-            plain = normalised(part)
             found: list[list[dict]] = [[] for _ in range(len(part))]
             held: tuple[int, set[str]] = (-1, set())
-            for place, item in sorted(self.candidates(Words(plain))):
+            for place, item in sorted(self.candidates(Words(part).cores())):
                 if held[0] != place:
-                    held = place, shingle_texts(plain[place].as_py())
+                    held = place, shingle_texts(part[place].as_py())
                 own = self.shingles[item]
                 shared = len(own & held[1])
                 if shared >= self.needed(len(own)):

@@ -14,8 +14,9 @@ are replaced.
 
 from __future__ import annotations
 
-import zlib
 from dataclasses import dataclass
+from string import punctuation
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -30,18 +31,18 @@ TRAINING_ROWS = 6000
 ACCEPT_PROBABILITY = 0.5
 
 
-def word_features(word: str) -> tuple[int, int]:
-    """Hashed buckets of a word: its lower-case letters and digits, and its shape, in which
-    runs of lower-case letters, capitals and digits shrink to ``a``, ``A`` and ``0``."""
-    shape, last = [], ""
-    for c in word[:64]:
-        kind = "a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else c
-        if kind != last:
-            shape.append(kind)
-            last = kind
-    core = "".join(filter(str.isalnum, word)).lower()
-    return (zlib.crc32(core.encode()) % DIMENSIONS,
-            zlib.crc32(b"shape " + "".join(shape).encode()) % DIMENSIONS)
+def word_features(words: list[str]) -> np.ndarray:
+    """For each word two hashed buckets: its core without outer punctuation in lower case,
+    and its dress, which is that punctuation and the case."""
+    out = []
+    for word in words:
+        inner = word.strip(punctuation)
+        at = word.find(inner) if inner else len(word)
+        case = "A" if inner.isupper() else "a" if inner.islower() else "Aa"
+        dress = f"{word[:at]} {case} {word[at + len(inner):]}"
+        out.append(crc32(inner.lower().encode("utf-8", "replace")))
+        out.append(crc32(dress.encode("utf-8", "replace")))
+    return np.array(out, np.int64).reshape(-1, 2) % DIMENSIONS
 
 
 def sparse_rows(texts: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -49,7 +50,7 @@ def sparse_rows(texts: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
     buckets, values = [], []
     for part in text_slices(texts):
         words = Words(part)
-        table = np.array([word_features(w) for w in words.distinct], np.int64).reshape(-1, 2)
+        table = word_features(words.distinct)
         for a, b in zip(words.offsets, words.offsets[1:]):
             found, n = np.unique(table[words.codes[a:b]], return_counts=True)
             buckets.append(found.astype(np.int32))
@@ -69,8 +70,7 @@ class OrdinalModel:
         out = []
         for part in text_slices(texts):
             words = Words(part)
-            weight = np.array([self.weights[list(word_features(w))].sum()
-                               for w in words.distinct], np.float64)
+            weight = self.weights[word_features(words.distinct)].sum(axis=1)
             out.append(sums(weight[words.codes], words.offsets) / np.maximum(1, words.counts()))
         return np.concatenate(out) if out else np.zeros(0)
 

@@ -7,13 +7,16 @@ empty ones everywhere.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20
+ASCII_SPACE = re.compile(r"[\x20\x09-\x0D]+")
+SLICE_BYTES = 16 << 20
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -36,7 +39,7 @@ class Words:
     def __init__(self, texts: pa.Array):
         lists = pc.ascii_split_whitespace(texts)
         encoded = lists.flatten().dictionary_encode()
-        self.distinct = encoded.dictionary.to_pylist()
+        self.distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
         codes = encoded.indices.to_numpy(zero_copy_only=False)
         offsets = lists.offsets.to_numpy().astype(np.int64)
         offsets = offsets - offsets[0]
@@ -46,6 +49,16 @@ class Words:
             codes = codes[real]
         self.codes, self.offsets = codes, offsets
 
+    def cores(self) -> Words:
+        """The same texts as the cores of their words; words without one are left out."""
+        self.distinct = [core(w) for w in self.distinct]
+        full = np.array([bool(w) for w in self.distinct], bool)
+        if not full.all():
+            real = full[self.codes]
+            self.offsets = np.append(0, np.cumsum(real))[self.offsets]
+            self.codes = self.codes[real]
+        return self
+
     def counts(self) -> np.ndarray:
         return np.diff(self.offsets)
 
@@ -54,6 +67,19 @@ class Words:
         return np.repeat(np.arange(len(self.offsets) - 1), self.counts())
 
 
+def core(word: str) -> str:
+    """A word in lower case without anything but letters, marks and digits."""
+    word = word.lower()
+    if not word.isalnum():
+        word = "".join(c for c in word if c.isalnum() or category(c)[0] == "M")
+    return word
+
+
+def plain(text: str) -> str:
+    """A text as its words' cores, joined by single blanks."""
+    return " ".join(filter(None, map(core, ASCII_SPACE.split(text))))
+
+
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sums of ``values`` (first axis) between consecutive offsets; empty ranges give zero."""
     out = np.zeros((len(offsets) - 1, *values.shape[1:]), values.dtype)
