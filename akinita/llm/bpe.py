@@ -21,14 +21,13 @@ import os
 from itertools import chain
 from unicodedata import normalize
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from akinita.llm.words import Words, sums, text_slices
+from akinita.llm.words import Words, joined_ids, text_slices
 from akinita.session import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -149,14 +148,7 @@ class ForcedBoundaryBPE:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Token ids of each text of a slice."""
         words = Words(texts)
-        pieces = [self.piece(w) for w in words.distinct]
-        size = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        ids = np.fromiter(chain.from_iterable(pieces), np.int32, int(size.sum()))
-        lists = pa.ListArray.from_arrays(
-            pa.array(np.append(0, np.cumsum(size)).astype(np.int32)), pa.array(ids))
-        ends = np.cumsum(sums(size[words.codes], words.offsets))
-        return pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)),
-                                        lists.take(pa.array(words.codes)).flatten())
+        return joined_ids(words, [self.piece(w) for w in words.distinct])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""

@@ -8,7 +8,8 @@ empty ones everywhere.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import chain
 from unicodedata import category
 
 import numpy as np
@@ -67,6 +68,17 @@ class Words:
         return np.repeat(np.arange(len(self.offsets) - 1), self.counts())
 
 
+def joined_ids(words: Words, ids: list[Sequence[int]]) -> pa.ListArray:
+    """Per text the concatenated ``ids`` of its words, given those of each distinct word."""
+    size = np.fromiter(map(len, ids), np.int64, len(ids))
+    flat = np.fromiter(chain.from_iterable(ids), np.int32, int(size.sum()))
+    lists = pa.ListArray.from_arrays(
+        pa.array(np.append(0, np.cumsum(size)).astype(np.int32)), pa.array(flat))
+    ends = np.cumsum(sums(size[words.codes], words.offsets))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)),
+                                    lists.take(pa.array(words.codes)).flatten())
+
+
 def core(word: str) -> str:
     """A word in lower case without anything but letters, marks and digits."""
     word = word.lower()
