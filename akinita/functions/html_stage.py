@@ -74,6 +74,13 @@ class _Scanner(HTMLParser):
         # Line and column bookkeeping only serves error messages; skip it.
         return j
 
+    def parse_marked_section(self, i, report=1):
+        # An unknown ``<![...]`` declaration is read as a comment, not as the page's end.
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     # -- element stack ---------------------------------------------------------------
     def _open(self, tag, attrs_list):
         frame = _Frame(tag)
@@ -247,10 +254,8 @@ def scan_ad_page(html, keep_text=False):
     first heading, the second paragraph of the description block and the map link."""
     s = AdPageScanner(keep_text=keep_text)
     s.feed(html)
-    # Text of the whole page is taken before close(), which would flush an
-    # unterminated trailing construct as text.
-    text = "".join(s.text) if keep_text else None
     s.close()
+    text = "".join(s.text) if keep_text else None
     lists = []
     for group in s.list_cell_groups:
         lists.extend("".join(b) for b in group)
@@ -377,18 +382,6 @@ def _register_by_value():
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give the Python stage at least one task per core.
-
-    A large scan already has many more tasks than cores and is left alone; a scan of
-    a few small files is redistributed round-robin, so parsing is not serialised on
-    one core."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores * 2)
-    return df
-
-
 def scan_ad_pages(df: DataFrame, html_col: str = "html", keep_text: bool = False) -> DataFrame:
     """Parse every page of ``df`` once; other columns pass through, ``html_col`` is dropped.
 
@@ -403,7 +396,7 @@ def scan_ad_pages(df: DataFrame, html_col: str = "html", keep_text: bool = False
     def run(it):
         return _ad_batches(it, html_col, passthrough, keep_text)
 
-    scanned = spread(df).mapInArrow(run, out)
+    scanned = df.mapInArrow(run, out)
     if not keep_text:
         scanned = scanned.drop("text")
     return scanned
@@ -419,4 +412,4 @@ def scan_index_pages(df: DataFrame, html_col: str = "html") -> DataFrame:
     def run(it):
         return _index_batches(it, html_col, passthrough)
 
-    return spread(df).mapInArrow(run, out)
+    return df.mapInArrow(run, out)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from akinita.functions import vocab
 
 # A number as the listings understand it: optional '-', ASCII digits, optional '.digits'.
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _lit_map(pairs):
@@ -105,7 +105,7 @@ def parse_floor(text: Column) -> Column:
 def parse_year(text: Column) -> Column:
     """January 1 of a four-digit year left after dropping all but digits, '.' and '-'."""
     kept = F.regexp_replace(text, r"[^0-9.\-]", "")
-    year = F.when(kept.rlike(r"^[0-9]{4}$"), kept.try_cast("int"))
+    year = F.when(kept.rlike(r"^[0-9]{4}\z"), kept.try_cast("int"))
     return F.when(year >= 1, F.make_date(year, F.lit(1), F.lit(1)))
 
 
@@ -122,9 +122,9 @@ def _safe_date(y: Column, m: Column, d: Column) -> Column:
 def parse_available_date(text: Column, compat: bool = True) -> Column:
     """First whole-text match of d/Mon/yyyy, Mon/yyyy, yyyy (English months, any case)."""
     t = text if compat else replace_all(text, vocab.GREEK_MONTHS)
-    p1 = r"^([0-9]{1,2})/([A-Za-z]{3})/([0-9]{4})$"
-    p2 = r"^([A-Za-z]{3})/([0-9]{4})$"
-    p3 = r"^([0-9]{4})$"
+    p1 = r"^([0-9]{1,2})/([A-Za-z]{3})/([0-9]{4})\z"
+    p2 = r"^([A-Za-z]{3})/([0-9]{4})\z"
+    p3 = r"^([0-9]{4})\z"
     d1 = _safe_date(F.regexp_extract(t, p1, 3).try_cast("int"),
                     _month_number(F.regexp_extract(t, p1, 2)),
                     F.regexp_extract(t, p1, 1).try_cast("int"))
@@ -143,7 +143,7 @@ def parse_upload_day(text: Column, as_of: Column) -> Column:
     """'Weekday, d Mon yyyy' in Greek to a date; the Greek word for today gives ``as_of``."""
     weekdays = "|".join(vocab.WEEKDAYS)
     months = "|".join(m for m, _ in vocab.GREEK_MONTHS)
-    pattern = rf"^({weekdays}), ([0-9]{{1,2}}) ({months}) ([0-9]{{4}})$"
+    pattern = rf"^({weekdays}), ([0-9]{{1,2}}) ({months}) ([0-9]{{4}})\z"
     month_no = {e: i + 1 for i, e in enumerate(vocab.ENGLISH_MONTHS)}
     greek_no = [(g, month_no[e.lower()]) for g, e in vocab.GREEK_MONTHS]
     d = _safe_date(F.regexp_extract(text, pattern, 4).try_cast("int"),

@@ -601,52 +601,54 @@ def run_counts(spark: SparkSession, folder: str) -> DataFrame:
                                   for c in ("new_urls", "fetched", "accepted")]))
 
 
-def ledger_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines the next run (the earliest visit) appends to the ledger, compat rule."""
+def ledger_append(spark: SparkSession, folder: str, crawl_id: int | None = None,
+                  compat: bool = True) -> DataFrame:
+    """Lines the next run (by default the earliest visit) appends to the ledger."""
     store = _store(spark, folder, "ledger-append")
-    c = _first_visit(spark, folder)
+    c = _first_visit(spark, folder) if crawl_id is None else crawl_id
     written = I.run_once(spark, _crawls(spark, folder), _index(spark, folder), _ads(spark, folder),
-                         store, c, compat=True)
+                         store, c, compat=compat)
     return spark.read.schema(schema.LEDGER).parquet(written["ledger"])
 
 
-def ingest_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored table after the next run (the earliest visit), compat rules."""
+def ingest_run(spark: SparkSession, folder: str, crawl_id: int | None = None,
+               compat: bool = True) -> DataFrame:
+    """The stored table after the next run (by default the earliest visit)."""
     store = _store(spark, folder, "ingest")
-    c = _first_visit(spark, folder)
+    c = _first_visit(spark, folder) if crawl_id is None else crawl_id
     written = I.run_once(spark, _crawls(spark, folder), _index(spark, folder), _ads(spark, folder),
-                         store, c, compat=True)
+                         store, c, compat=compat)
     return spark.read.parquet(written["table"]).select(*schema.LISTING_COLUMNS)
 
 
-def replay_all_runs(spark: SparkSession, folder: str) -> DataFrame:
+def replay_all_runs(spark: SparkSession, folder: str, compat: bool = True) -> DataFrame:
     store = _store(spark, folder, "replay")
     written = I.replay(spark, _crawls(spark, folder), _index(spark, folder), _ads(spark, folder),
-                       store, compat=True)
+                       store, compat=compat)
     return spark.read.parquet(written["table"]).select(*schema.LISTING_COLUMNS)
 
 
-def run_log(spark: SparkSession, folder: str) -> DataFrame:
+def run_log(spark: SparkSession, folder: str, compat: bool = True) -> DataFrame:
     store = _store(spark, folder, "replay-log")
     written = I.replay(spark, _crawls(spark, folder), _index(spark, folder), _ads(spark, folder),
-                       store, compat=True)
+                       store, compat=compat)
     return spark.read.parquet(written["run_log"]).select("run_id", "ts", "metric", "value")
 
 
-def replay_ledger(spark: SparkSession, folder: str) -> DataFrame:
+def replay_ledger(spark: SparkSession, folder: str, compat: bool = True) -> DataFrame:
     crawls = _crawls(spark, folder)
     start = _ledger(spark, folder)
-    links = I.new_link_rows(crawls, _index(spark, folder), _ads(spark, folder), start, compat=True)
+    links = I.new_link_rows(crawls, _index(spark, folder), _ads(spark, folder), start, compat=compat)
     added = links.where("appended").select("url", F.col("crawl_id").alias("added_by"))
     return start.select("url", F.lit(None).cast("bigint").alias("added_by")).unionByName(added)
 
 
 # --- streams ----------------------------------------------------------------------------
 
-def clean_stream(spark: SparkSession, folder: str) -> DataFrame:
+def clean_stream(spark: SparkSession, folder: str, compat: bool = True) -> DataFrame:
     from akinita.streaming.clean import run_clean_stream
     return run_clean_stream(spark, table_path(folder, "ad_pages"),
-                            new_work_dir(spark, "clean-stream"))["accepted"]
+                            new_work_dir(spark, "clean-stream"), compat)["accepted"]
 
 
 def discover_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -656,8 +658,8 @@ def discover_stream(spark: SparkSession, folder: str) -> DataFrame:
                                new_work_dir(spark, "discover-stream"))
 
 
-def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_stream(spark: SparkSession, folder: str, compat: bool = True) -> DataFrame:
     from akinita.streaming.ingest import run_ingest_stream
     store = _store(spark, folder, "ingest-stream")
     return run_ingest_stream(spark, table_path(folder, "index_pages"), table_path(folder, "ad_pages"),
-                             _crawls(spark, folder), store)
+                             _crawls(spark, folder), store, compat)

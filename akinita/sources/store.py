@@ -191,7 +191,7 @@ def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
 # --- run log as text --------------------------------------------------------------------
 
 # Message of each run-log metric in the text log: the count goes in place of {}.
-RUN_LOG_MESSAGES = [("new_urls", "Got {} new urls."), ("scraped", "Scraped {} entities.")]
+RUN_LOG_MESSAGES = [("new_urls", "new ad links: {}"), ("scraped", "accepted ad pages: {}")]
 
 
 def run_log_lines(log: DataFrame) -> DataFrame:
@@ -204,9 +204,3 @@ def run_log_lines(log: DataFrame) -> DataFrame:
                          ).otherwise(message)
     stamp = F.date_format(F.col("ts"), "dd-MM-yyyy HH:mm")
     return log.select(F.concat(stamp, F.lit(" : "), message).alias("value"))
-
-
-def append_run_log_text(log: DataFrame, path: str) -> str:
-    """Append one run's log lines as a text part under ``path``."""
-    run_log_lines(log).write.mode("append").text(path)
-    return path

@@ -93,3 +93,12 @@ def test_index_unclosed_article_keeps_every_card():
 
 def test_empty_index_page():
     assert scan_index_page("<html><body><div class='classi-list'></div></body></html>") == []
+
+
+def test_unknown_declaration_and_unfinished_tail_lose_nothing():
+    page = ("<![foo]><h1>Flat</h1><table><tr><td class='title'>A</td><td class='value'>1</td>"
+            "</tr></table>AT&T")
+    found = scan_ad_page(page, keep_text=True)
+    assert found["title"] == "Flat"
+    assert found["attrs"] == {"A": "1"}
+    assert found["text"] == "FlatA1AT&T"

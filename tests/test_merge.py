@@ -54,4 +54,4 @@ def test_run_log_lines(spark):
         [(7, dt.datetime(2026, 6, 3, 9, 5), "new_urls", 12), (7, dt.datetime(2026, 6, 3, 9, 5), "scraped", 10)],
         "run_id bigint, ts timestamp, metric string, value bigint")
     assert sorted(r["value"] for r in run_log_lines(log).collect()) == [
-        "03-06-2026 09:05 : Got 12 new urls.", "03-06-2026 09:05 : Scraped 10 entities."]
+        "03-06-2026 09:05 : accepted ad pages: 10", "03-06-2026 09:05 : new ad links: 12"]

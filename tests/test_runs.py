@@ -79,7 +79,8 @@ def test_rerun_changes_nothing(spark, folder):
     t2 = spark.read.parquet(second["table"]).drop("attrs")
     assert t1.exceptAll(t2).count() == 0 and t2.exceptAll(t1).count() == 0
     assert sorted(r["url"] for r in store.ledger(spark).collect()) == ledger_after
-    assert second["ledger"] == first["ledger"]
+    assert spark.read.parquet(first["ledger"]).count() > 0
+    assert spark.read.parquet(second["ledger"]).count() == 0
     assert first["snapshot"] is not None
 
 

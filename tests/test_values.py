@@ -44,3 +44,9 @@ def test_coordinates_strip_prefix_characters(spark):
     parts = lambda c: V.coordinate_text(V.coordinate_parts(c, "https://maps.example.net/place/"))
     assert _eval(spark, parts, "https://maps.example.net/place/35.33,25.13") == "['35.33', '25.13']"
     assert _eval(spark, parts, "https://maps.example.net/place/35.33,25.13,9") == "['35.33', '25.13', '9']"
+
+
+def test_trailing_line_break_is_no_part_of_a_number(spark):
+    got = spark.createDataFrame([("500",), ("500\n",), ("500\r",)], "x string").select(
+        V.to_number(F.col("x"))).collect()
+    assert [r[0] for r in got] == [500.0, None, None]
