@@ -18,6 +18,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+from array import array
 from itertools import chain
 from unicodedata import normalize
 
@@ -73,7 +74,7 @@ class ForcedBoundaryBPE:
         for token in vocab:
             own = [value[c] for c in token.removesuffix(self.end)]
             self.inside.update(zip(own, own[1:]))
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.pieces: dict[str, bytes] = {}
         self.fragments: dict[tuple[bytes, bool], tuple[int, ...]] = {}
 
     def fragment(self, raw: bytes, final: bool) -> tuple[int, ...]:
@@ -125,11 +126,11 @@ class ForcedBoundaryBPE:
             out, start = out + ids, cut
         return out
 
-    def piece(self, piece: str) -> tuple[int, ...]:
-        """Ids of a piece of text without white space."""
+    def piece(self, piece: str) -> bytes:
+        """Ids of a piece of text without white space, as 32-bit numbers."""
         ids = self.pieces.get(piece)
         if ids is None:
-            found: list[int] = []
+            found = array("i")
             parts = self.special_pattern.split(piece) if "<" in piece and self.special else [piece]
             for part in parts:
                 if part in self.special:
@@ -142,7 +143,7 @@ class ForcedBoundaryBPE:
                     found.extend(self.word(word))
             if len(self.pieces) >= REMEMBERED:
                 self.pieces.clear()
-            ids = self.pieces[piece] = tuple(found)
+            ids = self.pieces[piece] = found.tobytes()
         return ids
 
     def encode(self, texts: pa.Array) -> pa.ListArray:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from zlib import crc32
 
 import pyarrow as pa
@@ -24,12 +25,27 @@ from akinita.llm.words import Words, joined_ids, text_slices
 from akinita.session import new_work_dir, table_path
 
 END_ID = 1
-REMEMBERED = 300_000
+REMEMBERED = 700_000
+BATCH_WORDS = 20_000
+OUTER = '.,;:!?#$%&*()"-'
 ORC = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01",
        "orc.create.index": "true", "orc.row.index.stride": "1000",
        "orc.stripe.size": str(32 << 20), "compression": "zstd"}
 
 
+def word_parts(word: str) -> tuple[str, ...]:
+    """A word as letters and the punctuation around them, where a vocabulary with word ends
+    keeps them apart in any case; else the word as it is."""
+    inner = word.strip(OUTER)
+    if len(inner) == len(word):
+        return (word.lower() if word.isascii() and word.isalpha() else word,)
+    if not inner.isalpha():
+        return (word,)
+    at = word.find(inner)
+    parts = word[:at], inner.lower() if inner.isascii() else inner, word[at + len(inner):]
+    return tuple(filter(None, parts))
+
+
 class LibraryEncoder:
     """Encodes slices of texts with the tokenizers library.
 
@@ -44,7 +60,7 @@ class LibraryEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = bool(json.loads(spec)["model"].get("end_of_word_suffix"))
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     def ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -55,9 +71,13 @@ class LibraryEncoder:
         words = Words(texts)
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = [w for w in words.distinct if w not in self.known]
-        self.known.update(zip(new, self.ids(new)))
-        return joined_ids(words, [self.known[w] for w in words.distinct])
+        parts, known = list(map(word_parts, words.distinct)), self.known
+        new = [*{p for own in parts for p in own if p not in known}]
+        for i in range(0, len(new), BATCH_WORDS):
+            some = new[i:i + BATCH_WORDS]
+            known.update((w, array("i", ids).tobytes()) for w, ids in zip(some, self.ids(some)))
+        return joined_ids(words, [known[own[0]] if len(own) == 1 else
+                                  b"".join([known[p] for p in own]) for own in parts])
 
 
 _LOADED: dict[int, LibraryEncoder] = {}

@@ -8,8 +8,7 @@ empty ones everywhere.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
-from itertools import chain
+from collections.abc import Iterator
 from unicodedata import category
 
 import numpy as np
@@ -68,10 +67,11 @@ class Words:
         return np.repeat(np.arange(len(self.offsets) - 1), self.counts())
 
 
-def joined_ids(words: Words, ids: list[Sequence[int]]) -> pa.ListArray:
-    """Per text the concatenated ``ids`` of its words, given those of each distinct word."""
-    size = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat = np.fromiter(chain.from_iterable(ids), np.int32, int(size.sum()))
+def joined_ids(words: Words, ids: list[bytes]) -> pa.ListArray:
+    """Per text the concatenated ids of its words, given those of each distinct word as the
+    bytes of 32-bit numbers, which take a fraction of the memory of Python's."""
+    size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    flat = np.frombuffer(b"".join(ids), np.int32)
     lists = pa.ListArray.from_arrays(
         pa.array(np.append(0, np.cumsum(size)).astype(np.int32)), pa.array(flat))
     ends = np.cumsum(sums(size[words.codes], words.offsets))
