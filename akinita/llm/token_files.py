@@ -16,6 +16,7 @@ import os
 from array import array
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from akinita.session import new_work_dir, table_path
 END_ID = 1
 REMEMBERED = 700_000
 BATCH_WORDS = 20_000
+JOINED_WORDS = 200
 OUTER = '.,;:!?#$%&*()"-'
 ORC = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01",
        "orc.create.index": "true", "orc.row.index.stride": "1000",
@@ -59,12 +61,36 @@ class LibraryEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = bool(json.loads(spec)["model"].get("end_of_word_suffix"))
+        suffix = json.loads(spec)["model"].get("end_of_word_suffix")
+        self.by_word = bool(suffix)
         self.known: dict[str, bytes] = {}
+        if suffix:
+            vocab = self.tokenizer.get_vocab()
+            self.ends_word = np.zeros(max(vocab.values()) + 1, bool)
+            self.ends_word[[i for token, i in vocab.items() if token.endswith(suffix)]] = True
 
     def ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of words, as the bytes of 32-bit numbers.
+
+        Words of letters are encoded many at a time, joined by blanks, as each call costs more
+        than a word. Every word has at least one token that ends a word; where a joined text
+        has one for each, these tell its words apart, else its words are encoded singly."""
+        letters = [w for w in words if w.isalpha()]
+        single = [w for w in words if not w.isalpha()]
+        groups = [letters[i:i + JOINED_WORDS] for i in range(0, len(letters), JOINED_WORDS)]
+        for group, ids in zip(groups, self.ids([" ".join(g) for g in groups])):
+            flat = np.array(ids, np.int32)
+            ends = (4 * (np.flatnonzero(self.ends_word[flat]) + 1)).tolist()
+            if len(ends) == len(group):
+                raw = flat.tobytes()
+                self.known.update((w, raw[a:b]) for w, a, b in zip(group, [0, *ends], ends))
+            else:
+                single += group
+        self.known.update((w, array("i", ids).tobytes()) for w, ids in zip(single, self.ids(single)))
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self.by_word:
             return pa.array(self.ids(texts.to_pylist()), pa.list_(pa.int32()))
@@ -74,8 +100,7 @@ class LibraryEncoder:
         parts, known = list(map(word_parts, words.distinct)), self.known
         new = [*{p for own in parts for p in own if p not in known}]
         for i in range(0, len(new), BATCH_WORDS):
-            some = new[i:i + BATCH_WORDS]
-            known.update((w, array("i", ids).tobytes()) for w, ids in zip(some, self.ids(some)))
+            self.learn(new[i:i + BATCH_WORDS])
         return joined_ids(words, [known[own[0]] if len(own) == 1 else
                                   b"".join([known[p] for p in own]) for own in parts])
 
