@@ -6,8 +6,10 @@ risk of calling unlabelled texts harmless, less the prior's share of that risk o
 examples; where this estimate falls below zero the model has begun to fit the sample, and
 the step is reversed.
 
-A text is described by which words and word beginnings it has, wherever they stand, so one
-toxic word counts the same in a short and in a long text. Edge cases: null and empty texts
+A text is described by which words and word beginnings it has, wherever they stand, and which
+of them it has often: twice at least, and once in ``FREQUENT_WORDS`` words. So one toxic word
+counts the same in a short and in a long text, while a beginning that harmless words share by
+chance tells little until it returns. Edge cases: null and empty texts
 have no words and get the score of the intercept; repeated rows score alike; labels without
 a toxic example raise ``ValueError``; extra columns of the input stay.
 """
@@ -29,7 +31,11 @@ TOXIC_ROWS = 3000
 UNLABELLED_ROWS = 6000
 FEATURES = 4096
 LEAST_EXAMPLES = 5
+CHOOSING_PENALTY = 0.2  # divided by the root of the number of toxic examples
+FITTING_PENALTY = 0.005
 BEGINNINGS = (4, 5, 6, 7)
+FREQUENT = np.uint64(0x9E3779B97F4A7C15)  # tells "has it often" from "has it"
+FREQUENT_WORDS = 250
 PREDICT_FROM = 0.3
 
 
@@ -39,10 +45,17 @@ def word_features(word: str) -> list[int]:
     return [xxhash.xxh64_intdigest(p) for p in (word, *parts)]
 
 
+def places(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each hash stands in the sorted ``known``, and whether it is there at all."""
+    place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return place, known[place] == hashes
+
+
 def text_features(texts: pa.Array, known: np.ndarray | None = None):
     """Positions of texts and their features, each pair once. ``known`` (sorted hashes) leaves
     only those features and returns their places in it."""
     start = 0
+    bases = None if known is None else np.unique(np.concatenate([known, known ^ FREQUENT]))
     for part in text_slices(texts):
         words = Words(part).cores()
         own = [word_features(w) for w in words.distinct]
@@ -50,9 +63,8 @@ def text_features(texts: pa.Array, known: np.ndarray | None = None):
         hashes = np.fromiter((h for f in own for h in f), np.uint64, int(size.sum()))
         word = np.repeat(np.arange(len(own)), size)
         if known is not None:
-            place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            hit = known[place] == hashes
-            word, hashes = word[hit], place[hit]
+            hit = places(bases, hashes)[1]
+            word, hashes = word[hit], hashes[hit]
         size = np.bincount(word, minlength=len(own))
         begins = np.cumsum(size) - size
         times = size[words.codes]
@@ -63,7 +75,15 @@ def text_features(texts: pa.Array, known: np.ndarray | None = None):
         text, found = text[order], found[order]
         new = np.ones(len(text), bool)
         new[1:] = (text[1:] != text[:-1]) | (found[1:] != found[:-1])
-        yield text[new] + start, found[new]
+        count = np.diff(np.append(np.flatnonzero(new), len(new)))
+        text, found = text[new], found[new]
+        often = (count >= 2) & (count * FREQUENT_WORDS >= words.counts()[text])
+        text = np.concatenate([text, text[often]])
+        found = np.concatenate([found, found[often] ^ FREQUENT])
+        if known is not None:
+            found, hit = places(known, found)
+            text, found = text[hit], found[hit]
+        yield text + start, found
         start += len(part)
 
 
@@ -83,11 +103,12 @@ class ToxicityModel:
 
 
 def fit_positive_unlabelled(row: np.ndarray, column: np.ndarray, toxic: np.ndarray, width: int,
-                            prior: float, rounds: int = 600, rate: float = 0.05,
-                            sparsity: float = 5e-3) -> tuple[np.ndarray, float]:
+                            prior: float, least_excess: float, rounds: int = 600,
+                            rate: float = 0.05) -> tuple[np.ndarray, float]:
     """Weights and intercept for the presence matrix given by ``row`` and ``column``; ``toxic``
     marks the confirmed rows, all others are unlabelled. Minimises the non-negative risk with
-    logistic loss by Adam; small weights shrink to zero."""
+    logistic loss by Adam. A weight stays zero unless the share of toxic rows with the feature
+    exceeds what the others explain by ``least_excess``."""
     theta = np.zeros(width + 1)
     theta[-1] = np.log(prior / (1 - prior))
     first, second = np.zeros_like(theta), np.zeros_like(theta)
@@ -106,9 +127,10 @@ def fit_positive_unlabelled(row: np.ndarray, column: np.ndarray, toxic: np.ndarr
         gradient = np.append(np.bincount(column, pull[row], width), pull.sum())
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient ** 2
-        theta -= (rate * first / (1 - 0.9 ** step)
-                  / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-6))
-        theta[:-1] = np.sign(theta[:-1]) * np.maximum(np.abs(theta[:-1]) - rate * sparsity, 0)
+        pace = rate / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-6)
+        theta -= pace * first / (1 - 0.9 ** step)
+        shrink = pace[:-1] * prior * least_excess
+        theta[:-1] = np.sign(theta[:-1]) * np.maximum(np.abs(theta[:-1]) - shrink, 0)
     return theta[:-1], float(theta[-1])
 
 
@@ -161,12 +183,17 @@ def train_toxicity(docs: DataFrame, toxic_ids: DataFrame, prior: float) -> Toxic
     found = sample.mapInArrow(describe, "toxic boolean, held array<int>").toArrow()
     held = found.column("held").combine_chunks()
     row = np.repeat(np.arange(len(held)), np.diff(held.offsets.to_numpy()))
-    weights, intercept = fit_positive_unlabelled(
-        row, held.flatten().to_numpy(), found.column("toxic").to_numpy().astype(bool),
-        len(known), prior)
-    used = weights != 0
+    column, marked = held.flatten().to_numpy(), found.column("toxic").to_numpy().astype(bool)
+    weights, _ = fit_positive_unlabelled(row, column, marked, len(known), prior,
+                                         CHOOSING_PENALTY / np.sqrt(max(1, marked.sum())))
+    used = weights > 0
     used[0] = True
-    return ToxicityModel(known[used], weights[used], intercept)
+    # The penalty has chosen the features; their weights are fitted again with little of it.
+    kept = used[column]
+    weights, intercept = fit_positive_unlabelled(
+        row[kept], (np.cumsum(used) - 1)[column[kept]], marked, int(used.sum()), prior,
+        FITTING_PENALTY)
+    return ToxicityModel(known[used], weights, intercept)
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
