@@ -9,7 +9,10 @@ Earlier runs stored values with known slips. This job re-reads the text form and
   whole value, building style, remaining Greek category values);
 * parses Greek upload dates into ``upload_day`` and Greek available dates;
 * undoes powers of ten that the old price repair added: when unit price x area differs
-  from the price by a power of ten, the price is scaled back to agree with it.
+  from the price by a power of ten, the price is scaled back to agree with it;
+* divides an area by ten that lost its decimal comma (``58,5`` stored as 585), which the
+  whole square metres in the title show, and derives the unit price from it again;
+* turns the name ``None``, which stood for a missing title, into NULL.
 """
 
 from __future__ import annotations
@@ -30,15 +33,26 @@ def _scale_back(price, area, unit):
     return F.when(ok, scaled).otherwise(price)
 
 
+def _lost_comma(area, name):
+    """Whether an area is ten times the title's, whose decimals the site leaves out."""
+    stated = F.regexp_extract(name, r"([0-9]+)\s*τ\.\s*μ", 1).try_cast("double")
+    return F.coalesce((stated > 0) & (F.floor(area / 10) == stated), F.lit(False))
+
+
 def migrate_stored(stored_typed: DataFrame) -> DataFrame:
     c = F.col
     code = F.regexp_replace(c("code"), r"^([0-9]+)\.0+$", "$1")
     orig = c("attrs")
     available = F.coalesce(c("available_date"),
                            V.parse_available_date(F.try_element_at(orig, F.lit("available_date")), False))
+    price = _scale_back(c("price"), c("area"), c("price_per_sqm"))
+    inflated = _lost_comma(c("area"), c("name"))
     fixes = {
         "code": code,
-        "price": _scale_back(c("price"), c("area"), c("price_per_sqm")),
+        "name": F.when(c("name") != "None", c("name")),
+        "price": price,
+        "area": F.when(inflated, c("area") / 10).otherwise(c("area")),
+        "price_per_sqm": F.when(inflated, price / (c("area") / 10)).otherwise(c("price_per_sqm")),
         "energy_performance_index": V.energy_lookup(
             F.regexp_replace(c("energy_performance_index"), "^E(?=\\p{InGreek})", "Ε")),
         "stone": V.replace_all(c("stone"), vocab.STONE),

@@ -33,3 +33,16 @@ def test_legacy_values_are_repaired(spark):
     assert str(a["upload_day"]) == "2023-03-06"
     assert b["price"] == 489.0
     assert str(b["available_date"]) == "2023-03-01"
+
+
+def test_lost_decimal_comma_and_missing_title(spark):
+    rows = [
+        dict(code="1", name="Δυάρι 58 τ.μ.", area="585.0", price="68000.0", price_per_sqm="116.0"),
+        dict(code="2", name="Δυάρι 58 τ.μ.", area="58.0", price="68000.0", price_per_sqm="1172.0"),
+        dict(code="3", name="None", area="585.0", price="68000.0", price_per_sqm="116.0"),
+    ]
+    got = {r["code"]: r for r in migrate_stored(_stored(spark, rows)).collect()}
+    assert (got["1"]["area"], got["1"]["price"]) == (58.5, 68000.0)
+    assert round(got["1"]["price_per_sqm"], 2) == 1162.39
+    assert (got["2"]["area"], got["2"]["price_per_sqm"]) == (58.0, 1172.0)
+    assert (got["3"]["name"], got["3"]["area"]) == (None, 585.0)
