@@ -93,6 +93,27 @@ def test_line_dedup(spark):
     assert got == {0: f"{long}\nfirst", 1: "second\n--\n--", 2: "", 3: None, 4: "", 5: ""}
 
 
+def test_similar_lines_are_found(spark):
+    """Of made-up pairs of lines with one or a fifth of their words changed, nearly all that a
+    direct comparison finds similar lose a line, at every length."""
+    pick = random.Random(4)
+    word = lambda: "".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=pick.randrange(3, 10)))
+    rows, sizes = [], []
+    for size in (1, 2, 5, 10, 20, 30, 60):
+        for _ in range(200):
+            first = [word() for _ in range(size)]
+            second = list(first)
+            for place in pick.sample(range(size), pick.choice([1, max(1, size // 5)])):
+                second[place] = word() if size > 4 else second[place][:-1] + "é"
+            if lines.similar(" ".join(first), " ".join(second)):
+                rows += [" ".join(first), " ".join(second)]
+                sizes.append(size)
+    cut = {r["doc_id"] // 2 for r in
+           lines.deduplicate_lines(table(spark, rows)).where("text = ''").collect()}
+    found = {n: np.mean([i in cut for i, size in enumerate(sizes) if size == n]) for n in set(sizes)}
+    assert len(found) == 7 and min(found.values()) >= 0.97, found
+
+
 def test_leaks(spark):
     item, other = prose(11, 30), prose(12, 30)
     changed = item.replace(item.split()[29], "other")
