@@ -114,6 +114,13 @@ def test_similar_lines_are_found(spark):
     assert len(found) == 7 and min(found.values()) >= 0.97, found
 
 
+def test_many_surplus_lines_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(lines, "BROADCAST_ROWS", 50)
+    plan = lambda n: lines.deduplicate_lines(table(spark, ["same words here\n" * n]))._jdf \
+        .queryExecution().logical().toString()
+    assert "broadcast" in plan(20) and "broadcast" not in plan(90)
+
+
 def test_leaks(spark):
     item, other = prose(11, 30), prose(12, 30)
     changed = item.replace(item.split()[29], "other")
