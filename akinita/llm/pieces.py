@@ -36,8 +36,9 @@ from akinita.session import table_path
 
 MODEL_FILE = "piece_bpe_32k.model"
 BLANK = "▁"
-REMEMBERED = 700_000
-REMEMBERED_PAIRS = 2_000_000
+REMEMBERED = 400_000
+REMEMBERED_PAIRS = 500_000
+SLICE_BYTES = 6 << 20
 
 
 class BacktrackingEncoder:
@@ -241,7 +242,7 @@ def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def coded(texts: pa.Array) -> pa.Array:
         encoder = loaded(shared.value)
-        ids = [encoder.encode(part) for part in text_slices(texts)]
+        ids = [encoder.encode(part) for part in text_slices(texts, SLICE_BYTES)]
         decoded = [encoder.decode(x) for x in ids]
         kind = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
         if not ids:
