@@ -16,7 +16,9 @@ from akinita.functions import values as V
 from akinita.functions import vocab
 from akinita.operators import clean as C
 from akinita.operators import discover as D
+from akinita.operators import estimates as price_model
 from akinita.operators import extract as X
+from akinita.operators import history as H
 from akinita.operators import merge as M
 from akinita.plans import ingest as I
 from akinita.session import materialize, new_work_dir, table_path
@@ -115,7 +117,8 @@ def crawl_health(spark: SparkSession, folder: str) -> DataFrame:
 # --- landed pages and ledger ------------------------------------------------------------
 
 def read_landed_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return landed.read_landed_pages(spark, table_path(folder, "ad_pages"))
+    return landed.read_landed_pages(spark, table_path(folder, "ad_pages"),
+                                    new_work_dir(spark, "landed") + "/surplus")
 
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -434,6 +437,27 @@ def unit_price_by_location(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("q")[2].alias("upper_quartile"), "lowest", "highest"))
 
 
+def column_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return H.column_coverage(_ads(spark, folder))
+
+
+def listing_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
+    return H.listing_lifetimes(_ads(spark, folder), _index(spark, folder), _crawls(spark, folder))
+
+
+def listing_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return H.listing_versions(_ads(spark, folder), new_work_dir(spark, "versions") + "/runs")
+
+
+def price_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each offered ad beside the price that comparable ads suggest, one row per code."""
+    pages = H.accepted_pages(_ads(spark, folder))
+    first = pages.groupBy("code", F.when(F.col("code").isNull(), F.col("url")).alias("_url")).agg(
+        F.min_by(F.struct("seq", "transaction", "type", "location", "condition", "area", "price"),
+                 "seq").alias("ad")).select("code", "ad.*")
+    return price_model.price_estimates(materialize(first, new_work_dir(spark, "estimates") + "/ads"))
+
+
 def code_collisions(spark: SparkSession, folder: str) -> DataFrame:
     accepted = C.clean_listings(_ads(spark, folder), compat=True).where(F.col("code").isNotNull())
     per_code = accepted.groupBy("code").agg(
@@ -628,6 +652,27 @@ def replay_all_runs(spark: SparkSession, folder: str, compat: bool = True) -> Da
     return spark.read.parquet(written["table"]).select(*schema.LISTING_COLUMNS)
 
 
+def replay_csv_store(spark: SparkSession, folder: str, compat: bool = True) -> DataFrame:
+    """Every visit applied to a store of plain files: the listings table as CSV with a header and
+    the known URLs as text. Returns the merged table as its CSV reads back."""
+    root = new_work_dir(spark, "csv-store")
+    stored = S.read_stored_text(spark, table_path(folder, "stored_listings"))
+    S.export_listings_csv(stored.orderBy("_file", "_row").drop("_file", "_row"), f"{root}/start.csv")
+    L.read_ledger_lines(spark, table_path(folder, "ledger")).write.text(f"{root}/known-urls")
+    store = I.Store(f"{root}/start.csv", f"{root}/known-urls", f"{root}/store", csv=True)
+    written = I.replay(spark, _crawls(spark, folder), _index(spark, folder), _ads(spark, folder),
+                       store, compat=compat)
+    return store.read_table(spark, written["table"]).select(*schema.LISTING_COLUMNS)
+
+
+def store_versions(spark: SparkSession, folder: str, compat: bool = True) -> DataFrame:
+    """The manifest of a full replay: per visit what it added and the table's size after it. Any
+    of these states can be read with :func:`akinita.plans.ingest.listings_at`."""
+    written = I.replay(spark, _crawls(spark, folder), _index(spark, folder), _ads(spark, folder),
+                       _store(spark, folder, "versions"), compat=compat)
+    return spark.read.parquet(written["manifest"])
+
+
 def run_log(spark: SparkSession, folder: str, compat: bool = True) -> DataFrame:
     store = _store(spark, folder, "replay-log")
     written = I.replay(spark, _crawls(spark, folder), _index(spark, folder), _ads(spark, folder),

@@ -22,7 +22,8 @@ from akinita.functions.html_stage import scan_index_pages
 
 
 def index_page_cards(index_pages: DataFrame) -> DataFrame:
-    """One row per landed (crawl_id, page_no): ``ok`` and the cards of its chosen fetch.
+    """One row per landed (crawl_id, page_no): ``ok``, the cards of its chosen fetch and its
+    time ``seen_at``.
 
     ``cards`` is NULL for a failed page (no status-200 fetch), else the cards
     (``card_pos``, ``href``, ``linked``) of the earliest status-200 fetch; a fetch
@@ -39,7 +40,8 @@ def index_page_cards(index_pages: DataFrame) -> DataFrame:
             .groupBy("crawl_id", "page_no")
             .agg(F.max(good).alias("ok"),
                  F.min_by(F.when(good, F.col("cards")), F.when(good, F.col("fetched_at")))
-                 .alias("cards")))
+                 .alias("cards"),
+                 F.min(F.when(good, F.col("fetched_at"))).alias("seen_at")))
 
 
 def mark_end_of_listing(pages: DataFrame) -> DataFrame:
@@ -56,19 +58,20 @@ def until_first_empty_page(pages: DataFrame) -> DataFrame:
     return mark_end_of_listing(pages).where("kept").drop("kept", "end_page")
 
 
-def page_links(pages: DataFrame, crawls: DataFrame) -> DataFrame:
-    """One row per card with a link: ``crawl_id, page_no, card_pos, url``.
+def page_links(pages: DataFrame, crawls: DataFrame, *more: str) -> DataFrame:
+    """One row per card with a link: ``crawl_id, page_no, card_pos, url``, and the page's columns
+    named in ``more``.
 
     The URL is the visit's site followed by the card's href, as plain concatenation.
     """
     cards = (pages.where(F.col("cards").isNotNull())
-             .select("crawl_id", "page_no", F.explode("cards").alias("card"))
+             .select("crawl_id", "page_no", *more, F.explode("cards").alias("card"))
              .where(F.col("card.href").isNotNull())
-             .select("crawl_id", "page_no", F.col("card.card_pos").alias("card_pos"),
+             .select("crawl_id", "page_no", *more, F.col("card.card_pos").alias("card_pos"),
                      F.col("card.href").alias("href")))
     return (cards.join(crawls.select("crawl_id", "site"), "crawl_id")
             .select("crawl_id", "page_no", "card_pos",
-                    F.concat(F.col("site"), F.col("href")).alias("url")))
+                    F.concat(F.col("site"), F.col("href")).alias("url"), *more))
 
 
 def kept_links(index_pages: DataFrame, crawls: DataFrame) -> DataFrame:

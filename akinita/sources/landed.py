@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from akinita import schema
+from akinita.session import materialize
 
 
 def read_crawls(spark: SparkSession, path: str) -> DataFrame:
@@ -30,13 +31,18 @@ def usable(status_col="status", html_col="html"):
     return (F.col(status_col) == 200) & F.col(html_col).isNotNull()
 
 
-def distinct_fetches(ad_pages: DataFrame) -> DataFrame:
-    """One row per landing ``seq``; a replayed landing repeats an identical row."""
-    return ad_pages.dropDuplicates(["seq"])
-
-
-def read_landed_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Landed ad pages, replays dropped, with a ``usable`` flag per fetch."""
-    pages = distinct_fetches(read_ad_pages(spark, path))
-    return pages.select("seq", "url", "crawl_id", "status", "fetched_at", "html",
-                        usable().alias("usable"))
+def read_landed_pages(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    """Landed ad pages, replays dropped, with a ``usable`` flag per fetch.
+
+    Only file and row numbers are grouped by ``seq`` to find surplus copies. These few are
+    written to ``folder`` first, so that Spark knows their size and need not shuffle the pages
+    to leave them out."""
+    pages = read_ad_pages(spark, path).select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    place = F.struct("_file", "_row")
+    copied = (pages.groupBy("seq").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+              .where("n > 1").select("seq", "first"))
+    surplus = materialize(pages.select("seq", "_file", "_row").join(copied, "seq")
+                          .where(place != F.col("first")).select("_file", "_row"), folder)
+    return pages.join(surplus, ["_file", "_row"], "left_anti").select(
+        "seq", "url", "crawl_id", "status", "fetched_at", "html", usable().alias("usable"))

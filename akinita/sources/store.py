@@ -1,20 +1,23 @@
 """The listings store: the stored table in its text form, its typed view, versions,
-snapshots, CSV exchange and the run log.
+snapshots, CSV exchange, the manifest of visits and the run log.
 
-Layout of a store folder (all Parquet unless noted)::
+Layout of a store folder; ``N`` is the number of a write, counted from 000001::
 
-    listings/v=000001/   one complete table version per write (``_SUCCESS`` marks it)
-    snapshots/v=000001/  copy of the table taken before a run writes
-    ledger/run=<id>/     URLs appended by one run
-    run_log/run=<id>/    audit rows of one run
-    run_log_text/        the same rows as text lines, ``dd-MM-yyyy HH:mm : message``
+    listings/v=N/      complete table after the write, as Parquet or as CSV with a header
+    snapshots/v=M/     copy of the table that a write started from
+    ledger/N/          URLs that the write adds to the known ones
+    manifest/N/        per visit of the write, what it added and the table's size after it
+    run_log_text/N/    the run log as text lines, ``dd-MM-yyyy HH:mm : message``
+    run_log/N/         audit rows of the write
 
-A version is written completely before the ledger is appended, and a run writes its
-folders by name, so a rerun of the same run replaces them instead of adding twice.
+The run log comes last: its ``_SUCCESS`` file makes all of a write visible at once. What a
+stopped write left behind is never read, and the next write takes a new number.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,8 @@ _TEXT_COLUMNS = ["code", "report_code", "transaction", "type", "location", "ston
                  "type_of_type", "wc", "heating", "energy_performance_index", "orientation",
                  "view", "other", "upload_date", "visits", "condition", "name", "description",
                  "coordinates"]
+# Columns that a run's table has beyond the stored ones when it is written as text.
+PAGE_COLUMNS = ["url", "seq", "crawl_id", "upload_day", "attrs"]
 _DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 
@@ -46,17 +51,28 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
-def read_stored_text(spark: SparkSession, path: str) -> DataFrame:
-    """The stored table as its 29 text columns, matched by name, plus its file order
-    (``_file``, ``_row``). A missing path is an empty table; anything else that cannot
-    be read fails the job."""
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A listings CSV as text columns under their header names. A file without a ``code``
+    column or with a broken row fails the job instead of reading as an empty table."""
+    raw = (spark.read.options(header=True, multiLine=True, escape='"', mode="FAILFAST",
+                              columnPruning=False, ignoreLeadingWhiteSpace=False,
+                              ignoreTrailingWhiteSpace=False).csv(path))
+    if "code" not in raw.columns:
+        raise ValueError(f"not a listings table: {path}")
+    return raw
+
+
+def read_stored_text(spark: SparkSession, path: str, more: Sequence[str] = ()) -> DataFrame:
+    """The stored table as its 29 text columns, and those named in ``more``, matched by name,
+    plus its file order (``_file``, ``_row``). A missing path is an empty table; anything else
+    that cannot be read fails the job."""
     if not path_exists(spark, path):
         empty = spark.createDataFrame([], schema.STORED_TEXT)
-        return empty.select("*", F.lit("").alias("_file"), F.lit(0).cast("long").alias("_row"))
+        return empty.select("*", *(F.lit(None).cast("string").alias(c) for c in more),
+                            F.lit("").alias("_file"), F.lit(0).cast("long").alias("_row"))
     if path.rstrip("/").endswith(".csv"):
         # Multi-line CSV files are read whole, one task per file, so ids follow file order.
-        raw = (spark.read.option("header", True).option("multiLine", True)
-               .option("escape", '"').csv(path))
+        raw = read_csv(spark, path)
         raw = raw.select("*", F.col("_metadata.file_path").alias("_file"),
                          F.monotonically_increasing_id().alias("_row"))
     else:
@@ -65,7 +81,7 @@ def read_stored_text(spark: SparkSession, path: str) -> DataFrame:
                          F.col("_metadata.row_index").alias("_row"))
     present = set(raw.columns)
     cols = [(F.col(c).cast("string") if c in present else F.lit(None).cast("string")).alias(c)
-            for c in schema.STORED_COLUMNS]
+            for c in [*schema.STORED_COLUMNS, *more]]
     return raw.select(*cols, "_file", "_row")
 
 
@@ -73,9 +89,11 @@ def _stored_date(c: F.Column) -> F.Column:
     return F.when(c.rlike(_DATE_PATTERN), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
 
 
-def typed_from_text(stored: DataFrame) -> DataFrame:
+def typed_from_text(stored: DataFrame, *more: str) -> DataFrame:
     """Cast the text columns by name to listing types; text that fails to cast is NULL
-    in its column and kept under the column name in ``attrs``."""
+    in its column and kept under the column name in ``attrs``. Tables that a run wrote as text
+    also name each row's page and hold its ``attrs``, which say what had failed. Columns in
+    ``more`` are numbers that stay."""
     c = F.col
     quoted = F.regexp_extract_all(c("coordinates"), F.lit(r"'([^']*)'"), 1)
     typed = {
@@ -90,16 +108,20 @@ def typed_from_text(stored: DataFrame) -> DataFrame:
     failed = F.map_filter(
         F.create_map(*[x for k, v in typed.items() for x in (F.lit(k), F.when(v.isNull(), c(k)))]),
         lambda k, v: v.isNotNull())
-    exprs = {k: c(k) for k in _TEXT_COLUMNS}
-    exprs.update(typed)
-    exprs.update({
+    exprs = {k: c(k) for k in _TEXT_COLUMNS} | typed | {
         "url": F.lit(None), "seq": F.lit(None), "crawl_id": F.lit(None), "upload_day": F.lit(None),
         "lat": V.to_number(F.get(quoted, 0)), "lon": V.to_number(F.get(quoted, 1)),
         "attrs": failed,
-    })
+    }
+    if set(PAGE_COLUMNS) <= set(stored.columns):
+        saved = F.from_json("attrs", "map<string,string>")
+        exprs |= {k: F.when(~F.coalesce(F.map_contains_key(saved, k), F.lit(False)), v)
+                  for k, v in typed.items()}
+        exprs |= {"url": c("url"), "seq": c("seq"), "crawl_id": c("crawl_id"),
+                  "upload_day": _stored_date(c("upload_day")), "attrs": F.coalesce(saved, failed)}
     out = [exprs[n].cast(t).alias(n) for n, t in schema.LISTING_TYPES]
     extra = [x for x in ("_file", "_row") if x in stored.columns]
-    return stored.select(*out, *extra)
+    return stored.select(*out, *(c(x).cast("long").alias(x) for x in more), *extra)
 
 
 def load_stored_listings(spark: SparkSession, path: str) -> DataFrame:
@@ -107,20 +129,40 @@ def load_stored_listings(spark: SparkSession, path: str) -> DataFrame:
     return typed_from_text(read_stored_text(spark, path)).drop("_file", "_row")
 
 
+def plain_number(number: F.Column) -> F.Column:
+    """A double as decimal digits without an exponent, which read back as the same double."""
+    text = number.cast("string")
+    shift = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).cast("int")
+    sign = F.regexp_extract(text, "^-?", 0)
+    digits = F.regexp_replace(F.regexp_replace(text, "E.*$", ""), "[^0-9]", "")
+    whole = F.rpad(digits, F.greatest(shift + 1, F.length(digits)), "0")
+    large = F.concat(F.substring(whole, F.lit(1), shift + 1), F.lit("."), F.when(
+        F.length(whole) > shift + 1, F.substring(whole, shift + 2, F.length(whole))).otherwise("0"))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -shift - 1), digits)
+    return F.when(~text.contains("E"), text).otherwise(
+        F.concat(sign, F.when(shift > 0, large).otherwise(small)))
+
+
 def text_from_typed(listings: DataFrame) -> DataFrame:
-    """The 29 text columns of the stored form, from typed listings."""
-    def num(c):
-        return F.col(c).cast("string")
+    """The text form of typed listings: the 29 stored columns, in which a value that failed to
+    convert stands as its original text, and the columns that name the row's page."""
+    def number(c):
+        return plain_number(F.col(c))
 
     def day(c):
         return F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss")
 
-    exprs = {k: F.col(k) for k in _TEXT_COLUMNS}
-    exprs.update({k: num(k) for k in ("area", "price", "price_per_sqm", "floor",
-                                       "bedrooms", "bathrooms")})
-    exprs.update({k: day(k) for k in ("available_date", "construction_year", "renovation_year")})
-    exprs["negotiable"] = F.when(F.col("negotiable"), "True").when(~F.col("negotiable"), "False")
-    return listings.select(*[exprs[c].alias(c) for c in schema.STORED_COLUMNS])
+    typed = {k: number(k) for k in ("area", "price", "price_per_sqm", "floor")}
+    typed |= {k: F.col(k).cast("string") for k in ("bedrooms", "bathrooms")}
+    typed |= {k: day(k) for k in ("available_date", "construction_year", "renovation_year")}
+    typed["negotiable"] = F.when(F.col("negotiable"), "True").when(~F.col("negotiable"), "False")
+    exprs = {k: F.col(k) for k in _TEXT_COLUMNS} | {
+        k: F.coalesce(v, F.try_element_at("attrs", F.lit(k))) for k, v in typed.items()}
+    exprs |= {"url": F.col("url"), "seq": F.col("seq").cast("string"),
+              "crawl_id": F.col("crawl_id").cast("string"),
+              "upload_day": day("upload_day"), "attrs": F.to_json("attrs")}
+    more = set(listings.columns) - set(schema.LISTING_COLUMNS)
+    return listings.select(*[exprs[c].alias(c) for c in [*schema.STORED_COLUMNS, *PAGE_COLUMNS]], *more)
 
 
 # --- versions -------------------------------------------------------------------------
@@ -136,7 +178,7 @@ def complete_versions(spark: SparkSession, folder: str) -> list[str]:
 
 def next_version(spark: SparkSession, folder: str) -> str:
     names = [n for n in list_dirs(spark, folder) if n.startswith("v=")]
-    last = max((int(n[2:]) for n in names), default=0)
+    last = max((int(n[2:8]) for n in names), default=0)
     return f"{folder.rstrip('/')}/v={last + 1:06d}"
 
 
@@ -161,10 +203,10 @@ def snapshot_listings(spark: SparkSession, src: str, dst_folder: str) -> str | N
     return write_version(table, dst_folder)
 
 
-def read_typed_version(spark: SparkSession, path: str) -> DataFrame:
+def read_typed_version(spark: SparkSession, path: str, *more: str) -> DataFrame:
     """A table version written by a run (typed listing columns), with file order."""
     df = spark.read.parquet(path)
-    return df.select(*schema.LISTING_COLUMNS, F.col("_metadata.file_path").alias("_file"),
+    return df.select(*schema.LISTING_COLUMNS, *more, F.col("_metadata.file_path").alias("_file"),
                      F.col("_metadata.row_index").alias("_row"))
 
 
