@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from unicodedata import normalize
 from zlib import crc32
 
 import numpy as np
@@ -37,12 +38,16 @@ ORC = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01",
 
 def word_parts(word: str) -> tuple[str, ...]:
     """A word as letters and the punctuation around them, where a vocabulary with word ends
-    keeps them apart in any case; else the word as it is."""
+    keeps them apart in any case; else the word as it is. The letters count in the form that the
+    tokenizer reads, as some become a letter and a mark, which joins punctuation."""
     inner = word.strip(OUTER)
-    if len(inner) == len(word):
-        return (word.lower() if word.isascii() and word.isalpha() else word,)
-    if not inner.isalpha():
+    if inner.isascii():
+        if not inner.isalpha():
+            return (word,)
+    elif not normalize("NFC", inner).lower().isalpha():
         return (word,)
+    if len(inner) == len(word):
+        return (word.lower() if word.isascii() else word,)
     at = word.find(inner)
     parts = word[:at], inner.lower() if inner.isascii() else inner, word[at + len(inner):]
     return tuple(filter(None, parts))
@@ -97,12 +102,15 @@ class LibraryEncoder:
         words = Words(texts)
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        parts, known = list(map(word_parts, words.distinct)), self.known
-        new = [*{p for own in parts for p in own if p not in known}]
+        known = self.known
+        parts = {w: word_parts(w) for w in words.distinct if w not in known}
+        new = [*{p for own in parts.values() for p in own if p not in known}]
         for i in range(0, len(new), BATCH_WORDS):
             self.learn(new[i:i + BATCH_WORDS])
-        return joined_ids(words, [known[own[0]] if len(own) == 1 else
-                                  b"".join([known[p] for p in own]) for own in parts])
+        for word, own in parts.items():
+            if word not in known:
+                known[word] = known[own[0]] if len(own) == 1 else b"".join([known[p] for p in own])
+        return joined_ids(words, [known[w] for w in words.distinct])
 
 
 _LOADED: dict[int, LibraryEncoder] = {}
@@ -154,10 +162,10 @@ def token_positions(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_name").alias("file"))
     before = (Window.partitionBy("file").orderBy("doc_id")
               .rowsBetween(Window.unboundedPreceding, -1))
-    # One row a file: Spark numbers the files in the order of the range partitions.
+    # One row a file, in the order of the documents that they hold.
     files = read_tokens(spark, path).groupBy(F.col("_metadata.file_name").alias("file")).agg(
-        F.sum(F.size("ids")).alias("total"))
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+        F.sum(F.size("ids")).alias("total"), F.min("doc_id").alias("least"))
+    earlier = Window.orderBy("least").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.select("file", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))
     return (rows.withColumn("within", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
             .join(starts, "file")

@@ -50,6 +50,25 @@ def test_token_ids_equal_the_library(spark, odd_texts):
     assert [r["doc_id"] for r in token_files.read_tokens(spark, path, [3]).collect()] == [3]
 
 
+def test_letters_that_become_letter_and_mark():
+    """Punctuation after them joins the mark, so it must not be encoded on its own."""
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+    spec = bpe.read_tokenizer()
+    library, own = Tokenizer.from_str(spec), token_files.LibraryEncoder(spec)
+    texts = ["TARİHİ, x", "\u0958, \u0958", "é, É. Éa!", "(word) WORD, word", "''s, a-b.", "İ", "!!"]
+    want = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert own.encode(pa.array(texts)).to_pylist() == want
+    assert own.encode(pa.array(texts)).to_pylist() == want  # now from memory
+
+
+def test_lines_keep_clashing_columns(spark):
+    docs = spark.createDataFrame([(1, "same line here\nown", 5, "x"), (2, "same line here", 6, "y")],
+                                 "doc_id long, text string, surplus int, in_doc string")
+    got = lines.deduplicate_lines(docs).orderBy("doc_id").collect()
+    assert [tuple(r) for r in got] == [(1, "same line here\nown", 5, "x"), (2, "", 6, "y")]
+
+
 def test_components(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(90, 80), (80, 80),
                                   (None, 1)], "a long, b long")
