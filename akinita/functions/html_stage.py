@@ -382,6 +382,13 @@ def _register_by_value():
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _dealt(df: DataFrame) -> DataFrame:
+    """``df`` dealt out to as many tasks as ``spark.akinita.parseTasks`` says. Unset, a page is
+    parsed where it is read, and one small file has one task."""
+    tasks = df.sparkSession.conf.get("spark.akinita.parseTasks", None)
+    return df.repartition(int(tasks)) if tasks else df
+
+
 def scan_ad_pages(df: DataFrame, html_col: str = "html", keep_text: bool = False) -> DataFrame:
     """Parse every page of ``df`` once; other columns pass through, ``html_col`` is dropped.
 
@@ -396,7 +403,7 @@ def scan_ad_pages(df: DataFrame, html_col: str = "html", keep_text: bool = False
     def run(it):
         return _ad_batches(it, html_col, passthrough, keep_text)
 
-    scanned = df.mapInArrow(run, out)
+    scanned = _dealt(df).mapInArrow(run, out)
     if not keep_text:
         scanned = scanned.drop("text")
     return scanned
@@ -412,4 +419,4 @@ def scan_index_pages(df: DataFrame, html_col: str = "html") -> DataFrame:
     def run(it):
         return _index_batches(it, html_col, passthrough)
 
-    return df.mapInArrow(run, out)
+    return _dealt(df).mapInArrow(run, out)

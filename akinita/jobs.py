@@ -286,28 +286,19 @@ def _passing(spark, folder):
 
 
 def valid_numbers(spark: SparkSession, folder: str) -> DataFrame:
-    r = _passing(spark, folder)
-
-    def reason(df):
-        return (F.when(df["price_v"].isNull(), "bad_price").when(df["area_v"].isNull(), "bad_area")
-                .when(df["unit_v"].isNull(), "bad_unit_price"))
-    a = C.with_numbers(r, True)
-    a = a.select("seq", reason(a).alias("reason"))
-    b = C.with_numbers(r, False)
-    b = b.select("seq", reason(b).alias("reason_corrected"))
-    return a.join(b, "seq")
+    reason = (F.when(F.col("price_v").isNull(), "bad_price").when(F.col("area_v").isNull(), "bad_area")
+              .when(F.col("unit_v").isNull(), "bad_unit_price"))
+    compat = C.with_numbers(_passing(spark, folder), True).withColumn("reason", reason)
+    return C.with_numbers(compat, False).select("seq", "reason", reason.alias("reason_corrected"))
 
 
 def repair_price(spark: SparkSession, folder: str) -> DataFrame:
-    r = _passing(spark, folder)
-    a = C.with_numbers(r, True)
-    a = a.select("seq", F.when(F.col("price_v").isNotNull() & F.col("area_v").isNotNull()
-                               & F.col("unit_v").isNotNull(), C.repaired_price(True)).alias("price"))
-    b = C.with_numbers(r, False)
-    b = b.select("seq", F.when(F.col("price_v").isNotNull() & F.col("area_v").isNotNull()
-                               & F.col("unit_v").isNotNull(), C.repaired_price(False))
-                 .alias("price_corrected"))
-    return a.join(b, "seq")
+    def repaired(compat):
+        whole = F.col("price_v").isNotNull() & F.col("area_v").isNotNull() & F.col("unit_v").isNotNull()
+        return F.when(whole, C.repaired_price(compat))
+    compat = C.with_numbers(_passing(spark, folder), True).withColumn("repaired", repaired(True))
+    return C.with_numbers(compat, False).select("seq", F.col("repaired").alias("price"),
+                                                repaired(False).alias("price_corrected"))
 
 
 def offers_only(spark: SparkSession, folder: str) -> DataFrame:

@@ -117,19 +117,20 @@ def judge_raw(raw: DataFrame, compat: bool = True, keep=()) -> DataFrame:
     """:func:`judged_records` from already extracted raw records; two modes judged
     from the same raw frame share one parse. ``keep`` names working columns to carry
     along (such as ``price_v``, the parsed price before repair)."""
+    reason = reason_column()
+    if "usable" in raw.columns:
+        reason = F.when(~F.col("usable"), "bad_page").otherwise(reason)
     raw = with_numbers(raw, compat)
-    return raw.select(reason_column().alias("reject_reason"),
+    return raw.select(reason.alias("reject_reason"),
                       F.col("attrs").alias("raw_attrs"), *typed_listing_columns(compat),
                       *[F.col(k) for k in keep])
 
 
 def judge(ad_pages: DataFrame, compat: bool = True,
           maps_prefix: str = X.DEFAULT_MAPS_PREFIX) -> DataFrame:
-    """All distinct fetches with ``reject_reason``, ``raw_attrs`` and listing columns."""
-    judged = judged_records(ad_pages, compat, maps_prefix)
-    bad = X.unusable_fetches(ad_pages).select(
-        F.lit("bad_page").alias("reject_reason"), "seq", "url", "crawl_id")
-    return judged.unionByName(bad, allowMissingColumns=True)
+    """All distinct fetches with ``reject_reason``, ``raw_attrs`` and listing columns; those of a
+    bad page say nothing beyond which fetch it was."""
+    return judge_raw(X.raw_records(ad_pages, maps_prefix, every=True), compat)
 
 
 def clean_listings(ad_pages: DataFrame, compat: bool = True,
@@ -142,7 +143,11 @@ def clean_listings(ad_pages: DataFrame, compat: bool = True,
 def reject_quarantine(ad_pages: DataFrame, compat: bool = True,
                       maps_prefix: str = X.DEFAULT_MAPS_PREFIX) -> DataFrame:
     """Rejected pages with the first failing reason and the raw label-to-value map."""
-    judged = judge(ad_pages, compat, maps_prefix)
+    return rejected(judge(ad_pages, compat, maps_prefix))
+
+
+def rejected(judged: DataFrame) -> DataFrame:
+    """The rejects among judged fetches."""
     return (judged.where(F.col("reject_reason").isNotNull())
             .select("seq", "url", "crawl_id", "reject_reason",
                     F.when(~F.col("reject_reason").isin("bad_page", "odd_cells"),

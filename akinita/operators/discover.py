@@ -21,7 +21,18 @@ from pyspark.sql import functions as F
 from akinita.functions.html_stage import scan_index_pages
 
 
+def scan_fetches(index_pages: DataFrame) -> DataFrame:
+    """Every landed fetch of a listing page with its parsed cards instead of its HTML."""
+    return scan_index_pages(
+        index_pages.select("crawl_id", "page_no", "status", "fetched_at", "html"))
+
+
 def index_page_cards(index_pages: DataFrame) -> DataFrame:
+    """:func:`chosen_fetches` of landed listing pages."""
+    return chosen_fetches(scan_fetches(index_pages))
+
+
+def chosen_fetches(scanned: DataFrame) -> DataFrame:
     """One row per landed (crawl_id, page_no): ``ok``, the cards of its chosen fetch and its
     time ``seen_at``.
 
@@ -30,8 +41,6 @@ def index_page_cards(index_pages: DataFrame) -> DataFrame:
     without a body has no cards. Copies of one fetch are identical, so which of them is
     taken does not matter.
     """
-    scanned = scan_index_pages(
-        index_pages.select("crawl_id", "page_no", "status", "fetched_at", "html"))
     good = F.col("status") == 200
     # One shuffle of the compact card lists by visit serves both the per-page choice
     # below and every later per-visit step (end of listing, first occurrences).

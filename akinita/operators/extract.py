@@ -28,22 +28,22 @@ from akinita.sources.landed import usable
 DEFAULT_MAPS_PREFIX = "https://maps.example.net/place/"
 
 
-def parsed_fetches(ad_pages: DataFrame, keep_text: bool = False) -> DataFrame:
-    """Usable fetches (status 200 with a body), one per ``seq``, parsed once.
+def parsed_fetches(ad_pages: DataFrame, keep_text: bool = False, every: bool = False) -> DataFrame:
+    """Usable fetches (status 200 with a body), one per ``seq``, parsed once. With ``every`` the
+    others pass through the same scan unparsed; the column ``usable`` tells them apart.
 
     Replays are dropped after the parse, on the compact extraction rather than on the
     raw HTML, so the shuffle moves cells and texts, not whole pages.
     """
-    rows = ad_pages.where(usable()).select("seq", "url", "crawl_id", "fetched_at", "html")
+    columns = ["seq", "url", "crawl_id", "fetched_at"]
+    if every:
+        readable = F.coalesce(usable(), F.lit(False))
+        rows = ad_pages.select(*columns, readable.alias("usable"), F.when(readable, F.col("html")).alias("html"))
+    else:
+        rows = ad_pages.where(usable()).select(*columns, "html")
     return scan_ad_pages(rows, keep_text=keep_text).dropDuplicates(["seq"])
 
 
-def unusable_fetches(ad_pages: DataFrame) -> DataFrame:
-    """Fetches the cleaning cannot read (bad status or no body), one per ``seq``."""
-    return (ad_pages.where(~usable()).select("seq", "url", "crawl_id")
-            .dropDuplicates(["seq"]))
-
-
 def paired(cells: F.Column) -> F.Column:
     """(label, value) structs from cells 1-2, 3-4, ...; NULL when the count is odd."""
     evens = F.filter(cells, lambda x, i: i % 2 == 0)
@@ -101,9 +101,10 @@ def renamed_attrs() -> F.Column:
 
 
 def raw_records(ad_pages: DataFrame, maps_prefix: str = DEFAULT_MAPS_PREFIX,
-                keep_text: bool = False) -> DataFrame:
-    """One raw record per usable fetch: cells, pairs, map, labelled columns, page fields."""
-    parsed = parsed_fetches(ad_pages, keep_text=keep_text)
+                keep_text: bool = False, every: bool = False) -> DataFrame:
+    """One raw record per usable fetch, or per fetch with ``every``: cells, pairs, map, labelled
+    columns, page fields."""
+    parsed = parsed_fetches(ad_pages, keep_text, every)
     return with_canonical_columns(with_page_fields(parsed, maps_prefix))
 
 

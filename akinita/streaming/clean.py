@@ -3,7 +3,8 @@
 Each landing is cleaned on its own, exactly as the batch cleaning does. Replayed
 landings (same ``seq``) are dropped by streaming deduplication, whose state is kept in
 the checkpoint, so a replay arriving in a later micro-batch or after a restart yields no
-second row. No watermark applies: a late landing is cleaned like any other.
+second row. Pages are parsed before that, so no HTML is shuffled. No watermark applies: a late
+landing is cleaned like any other.
 
 Each micro-batch is parsed once and written to two tables, accepted listings and
 rejects, in folders named by the batch id: re-running a batch after a failure replaces
@@ -20,16 +21,12 @@ from akinita.operators import clean as C
 from akinita.streaming.source import read_stream
 
 
-def clean_batch(batch: DataFrame, batch_id: int, out: str, compat: bool = True) -> None:
-    judged = C.judge(batch, compat).persist()
+def write_batch(judged: DataFrame, batch_id: int, out: str) -> None:
+    judged = judged.persist()
     try:
         (judged.where(F.col("reject_reason").isNull()).select(*schema.LISTING_COLUMNS)
          .write.mode("overwrite").parquet(f"{out}/accepted/batch={batch_id}"))
-        (judged.where(F.col("reject_reason").isNotNull())
-         .select("seq", "url", "crawl_id", "reject_reason",
-                 F.when(~F.col("reject_reason").isin("bad_page", "odd_cells"),
-                        F.col("raw_attrs")).alias("attrs"))
-         .write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}"))
+        (C.rejected(judged).write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}"))
     finally:
         judged.unpersist()
 
@@ -37,9 +34,8 @@ def clean_batch(batch: DataFrame, batch_id: int, out: str, compat: bool = True)
 def start_clean_stream(spark: SparkSession, ad_pages_path: str, work: str, compat: bool = True,
                        files_per_trigger: int | None = None):
     pages = read_stream(spark, ad_pages_path, schema.AD_PAGES, files_per_trigger)
-    deduped = pages.dropDuplicates(["seq"])
-    return (deduped.writeStream
-            .foreachBatch(lambda df, bid: clean_batch(df, bid, work, compat))
+    return (C.judge(pages, compat).writeStream
+            .foreachBatch(lambda df, bid: write_batch(df, bid, work))
             .option("checkpointLocation", f"{work}/checkpoint")
             .trigger(availableNow=True)
             .start())

@@ -41,3 +41,13 @@ def test_run_scoped_job_pushes_the_visit_filter(spark, folder):
     from akinita.session import table_path
     ads = landed.read_ad_pages(spark, table_path(folder, "ad_pages")).where(F.col("crawl_id") == 3)
     assert "EqualTo(crawl_id,3)" in _plan(ads)
+
+
+def test_rejects_read_the_pages_once(spark, folder):
+    plan = _plan(jobs.reject_quarantine(spark, folder))
+    assert plan.count("FileScan") == 1 and plan.count("MapInArrow") == 1
+
+
+def test_both_modes_share_one_projection(spark, folder):
+    for job in (jobs.valid_numbers, jobs.repair_price):
+        assert "Join" not in _plan(job(spark, folder))

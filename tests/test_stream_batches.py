@@ -5,13 +5,16 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from akinita import jobs
 from akinita.plans import ingest as I
 from akinita.session import new_work_dir, table_path
 from akinita.sources import landed
+from akinita.sources.buckets import Buckets
 from akinita.streaming.clean import run_clean_stream
-from akinita.streaming.ingest import run_ingest_stream
+from akinita.streaming.ingest import StreamedListings, run_ingest_stream
 
 
 def _split(src, dst_dir, order_col, parts):
@@ -83,3 +86,68 @@ def test_clean_stream_over_arrivals_ignores_replays(spark, arrivals):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     rejects = out["rejects"].count()
     assert a.count() + rejects == spark.read.parquet(table_path(folder, "ad_pages")).select("seq").distinct().count()
+
+
+def test_stopped_batch_starts_over(spark, arrivals, monkeypatch):
+    folder, root, staged = arrivals
+    crawls = landed.read_crawls(spark, table_path(folder, "crawls"))
+    store = I.Store(table_path(folder, "stored_listings"), table_path(folder, "ledger"),
+                    new_work_dir(spark, "stream-stopped"))
+    landing = _land(root, staged, 3)
+    commit = Buckets.commit
+
+    def stopping(state, batch):
+        if batch == 1:
+            raise RuntimeError("stopped for the test")
+        commit(state, batch)
+
+    monkeypatch.setattr(Buckets, "commit", stopping)
+    args = spark, landing["index_pages"], landing["ad_pages"], crawls, store, False
+    with pytest.raises(Exception):
+        run_ingest_stream(*args, files_per_trigger=2)
+    listings = StreamedListings(spark, crawls, store, False)
+    assert listings.state().batch == 0
+    before = listings.table().count()
+    monkeypatch.setattr(Buckets, "commit", commit)
+    final = run_ingest_stream(*args, files_per_trigger=2)
+    batch = jobs.replay_all_runs(spark, folder, compat=False)
+    a, b = final.select("code", "seq"), batch.select("code", "seq")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    # The state after the first batch is still there, and counts and ledger add up to the replay's.
+    first = listings.state().writes()[1]
+    assert listings.table(first).count() == before
+    lines = jobs.replay_ledger(spark, folder, compat=False).where("added_by IS NOT NULL")
+    assert sorted(r.url for r in listings.recorded("ledger").collect()) == sorted(r.url for r in lines.collect())
+    listings.publish()
+    assert store.current_typed(spark).count() == final.count()
+    again = I.replay(spark, crawls, landed.read_index_pages(spark, table_path(folder, "index_pages")),
+                     landed.read_ad_pages(spark, table_path(folder, "ad_pages")), store, False)
+    assert spark.read.parquet(again["ledger"]).isEmpty()
+
+
+def test_write_replaces_only_touched_buckets(spark):
+    folder = new_work_dir(spark, "buckets")
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+    state = Buckets(spark, folder, 8)
+    state.start()
+    state.replace("rows", spark.createDataFrame([(i, "a") for i in range(40)], schema), F.col("k"),
+                  list(range(8)))
+    state.commit(0)
+    state.start()
+    new = spark.createDataFrame([(3, "b")], schema)
+    touched = state.touched(new, F.col("k"))
+    kept = state.read("rows", schema, touched).where("k <> 3")
+    state.replace("rows", kept.unionByName(new), F.col("k"), touched)
+    # Not visible before it is complete.
+    assert Buckets(spark, folder).read("rows", schema).where("v = 'b'").isEmpty()
+    state.commit(1)
+    state = Buckets(spark, folder)
+    assert len(touched) == 1 and state.buckets == 8
+    assert [b for (_, b), write in state.places.items() if write == 2] == touched
+    assert dict(state.read("rows", schema).collect()) == {i: "b" if i == 3 else "a" for i in range(40)}
+    state.start()
+    state.replace("rows", new.limit(0), F.col("k"), touched)
+    state.commit(2)
+    left = Buckets(spark, folder).read("rows", schema)
+    assert left.where("k = 3").isEmpty() and 0 < left.count() < 40
+    assert Buckets(spark, folder, number=1).read("rows", schema).count() == 40
