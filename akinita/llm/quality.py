@@ -123,11 +123,13 @@ def fit_ordinal(buckets: list[np.ndarray], values: list[np.ndarray], ratings: np
     return OrdinalModel(theta[:DIMENSIONS], cuts(theta), grades.astype(np.float64))
 
 
-def train_quality(docs: DataFrame, ratings: DataFrame, rows: int = TRAINING_ROWS) -> OrdinalModel:
+def train_quality(docs: DataFrame, ratings: DataFrame,
+                  rows: int = TRAINING_ROWS) -> OrdinalModel | None:
     """Fit on at most ``rows`` rated documents, those with the smallest hash of their id.
 
     ``ratings`` has ``doc_id`` and an integer ``grade``; rows with a null grade are left out.
-    Only hashed features and grades reach the driver, bounded by ``rows``."""
+    Only hashed features and grades reach the driver, bounded by ``rows``. Without documents of
+    at least two grades there is nothing to learn and no model."""
     chosen = (ratings.where(F.col("grade").isNotNull() & F.col("doc_id").isNotNull())
               .select("doc_id", F.col("grade").cast("int").alias("grade"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
@@ -144,8 +146,8 @@ def train_quality(docs: DataFrame, ratings: DataFrame, rows: int = TRAINING_ROWS
 
     found = (rated.mapInArrow(features, "doc_id long, grade int, buckets array<int>, "
                                         "shares array<float>").toArrow().sort_by("doc_id"))
-    if not found.num_rows:
-        raise ValueError("no rated documents")
+    if len(found.column("grade").unique()) < 2:
+        return None
     split = lambda name: [x.values.to_numpy() for x in found.column(name)]
     return fit_ordinal(split("buckets"), split("shares"), found.column("grade").to_numpy())
 
@@ -169,9 +171,13 @@ def quality_columns(model: OrdinalModel, text: Column, wanted_grade: float) -> C
     return judge(text)
 
 
-def score_quality(docs: DataFrame, model: OrdinalModel, wanted_grade: float,
+def score_quality(docs: DataFrame, model: OrdinalModel | None, wanted_grade: float,
                   probability: float = ACCEPT_PROBABILITY) -> DataFrame:
-    """``docs`` with ``expected_grade``, ``p_wanted`` and ``accepted``."""
+    """``docs`` with ``expected_grade``, ``p_wanted`` and ``accepted``. Without a model every
+    document is accepted, unscored."""
+    if model is None:
+        unknown = F.lit(None).cast("double")
+        return docs.withColumns({"p_wanted": unknown, "expected_grade": unknown, "accepted": F.lit(True)})
     judged = docs.withColumn("p_wanted", quality_columns(model, F.col("text"), wanted_grade))
     return judged.withColumns({
         "expected_grade": F.col("p_wanted.expected_grade"),

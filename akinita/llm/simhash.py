@@ -195,10 +195,28 @@ def near_duplicates(docs: DataFrame, width: int, radius: int) -> DataFrame:
 
 
 def one_per_group(docs: DataFrame, width: int, radius: int) -> DataFrame:
-    """``docs`` with one row of each near-duplicate group: its smallest id."""
-    kept = (near_duplicates(docs, width, radius).where("doc_id = component_id")
-            .select(F.col("doc_id").alias("kept_id")).distinct())
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
+    """``docs`` with one row of each near-duplicate group: its smallest id.
+
+    Of rows that repeat this id one stays. A row without an id stays if no row with one has its
+    fingerprint, and then once."""
+    found = materialize(near_duplicates(docs, width, radius),
+                        new_work_dir(docs.sparkSession, "simhash") + "/groups")
+    kept = (found.where("doc_id = component_id").groupBy(F.col("doc_id").alias("kept_id"))
+            .agg(F.count("*").alias("kept_rows")))
+    single, repeated = kept.where("kept_rows = 1"), kept.where("kept_rows > 1")
+    left = docs.join(single, docs["doc_id"] == single["kept_id"], "left_semi")
+    # Whole texts are grouped only where ids do repeat.
+    if not repeated.isEmpty():
+        left = left.unionByName(docs.join(repeated, docs["doc_id"] == repeated["kept_id"], "left_semi")
+                                .dropDuplicates(["doc_id"]))
+    alone = found.where("doc_id IS NULL AND component_id IS NULL").select(
+        F.col("print").alias("alone_print")).distinct()
+    if not alone.isEmpty():
+        marked = docs.where("doc_id IS NULL").select(
+            F.struct(*docs.columns).alias("row"), fingerprint(F.col("text"), width).alias("row_print"))
+        left = left.unionByName(marked.join(alone, F.col("row_print") == F.col("alone_print"), "left_semi")
+                                .dropDuplicates(["row_print"]).select("row.*"))
+    return left
 
 
 def corpus_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -139,7 +139,8 @@ def train_toxicity(docs: DataFrame, toxic_ids: DataFrame, prior: float) -> Toxic
     ``UNLABELLED_ROWS`` others of ``docs``, those with the smallest hash of their id.
 
     The features are counted on the executors; those most typical of the toxic examples,
-    ``FEATURES`` at most, and the sampled texts' use of them reach the driver."""
+    ``FEATURES`` at most, and the sampled texts' use of them reach the driver. Without a toxic
+    example every text scores ``prior``."""
     order = F.xxhash64("doc_id"), "doc_id"
     toxic = toxic_ids.select("doc_id").distinct().orderBy(*order).limit(TOXIC_ROWS)
     rest = docs.select("doc_id").orderBy(*order).limit(UNLABELLED_ROWS)
@@ -160,7 +161,7 @@ def train_toxicity(docs: DataFrame, toxic_ids: DataFrame, prior: float) -> Toxic
 
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if not sizes.get(True):
-        raise ValueError("no toxic examples with a text")
+        return ToxicityModel(np.zeros(1, np.uint64), np.zeros(1), float(np.log(prior / (1 - prior))))
     share, other = F.col("toxic") / sizes[True], F.col("rest") / max(1, sizes.get(False, 0))
     typical = (sample.mapInArrow(count, "feature long, toxic double, rest double")
                .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("rest").alias("rest"))

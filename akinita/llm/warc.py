@@ -8,13 +8,16 @@ each other's source by the same URI and date.
 Input: one row a response with its WARC ``headers`` (map) and its ``block`` (binary: HTTP head
 and body). Edge cases: other record types are ignored; a response without block or headers
 gives a metadata record that says as much as is known; a response without record id gives
-records without ``WARC-Refers-To``; bytes that do not fit the stated character set are replaced;
+records without ``WARC-Refers-To``; chunked and compressed bodies are decoded, unless the archive
+has done so already, and a body in a coding that is broken or not known here gives no plain text;
+bytes that do not fit the stated character set are replaced; repeated headers are all kept;
 repeated responses give repeated records with equal ids; extra columns are ignored.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from base64 import b32encode
 from hashlib import sha1
 from html import unescape
@@ -35,6 +38,7 @@ TAG = re.compile(r"<[a-zA-Z/!?]" + ATTRIBUTES)
 BLANKS = re.compile(r"[^\S\n]+")
 GAPS = re.compile(r" ?\n\s*")
 CHARSET = re.compile(r"(?i)charset\s*=\s*[\"']?([\w.:-]+)")
+CHUNK = re.compile(rb"([0-9a-fA-F]{1,8})[^\r\n]*\r\n")
 VERSION = "WARC/1.1"
 SCHEMA = ("record_id string, warc_type string, refers_to string, target_uri string, "
           "headers map<string, string>, block binary")
@@ -46,12 +50,50 @@ def plain_text(html: str) -> str:
     return GAPS.sub("\n", BLANKS.sub(" ", unescape(text))).strip()
 
 
-def http_parts(block: bytes) -> tuple[str, dict[str, str], bytes]:
-    """Status line, headers by lower-case name, and body of an HTTP response."""
+def http_parts(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
+    """Status line, headers with lower-case names, and body of an HTTP response."""
     head, _, body = block.partition(b"\r\n\r\n")
     status, *lines = head.decode("latin-1").split("\r\n")
     pairs = (line.partition(":") for line in lines if ":" in line)
-    return status, {name.strip().lower(): value.strip() for name, _, value in pairs}, body
+    return status, [(name.strip().lower(), value.strip()) for name, _, value in pairs], body
+
+
+def unchunked(body: bytes) -> bytes:
+    """A chunked body in one piece; a body that does not start with a chunk as it is."""
+    parts, at = [], 0
+    while size := CHUNK.match(body, at):
+        length = int(size[1], 16)
+        parts.append(body[size.end():size.end() + length])
+        at = size.end() + length + 2
+        if not length:
+            break
+    return b"".join(parts) if parts else body
+
+
+def payload(http: list[tuple[str, str]], body: bytes) -> bytes | None:
+    """The body without its transfer and content codings, or None if one cannot be undone."""
+    def codings(name):
+        return [c.strip().lower() for k, v in http if k == name for c in v.split(",") if c.strip()]
+
+    if "chunked" in codings("transfer-encoding"):
+        body = unchunked(body)
+    for coding in reversed(codings("content-encoding")):
+        if coding in ("gzip", "x-gzip"):
+            if not body.startswith(b"\x1f\x8b"):
+                continue
+            kind = 31
+        elif coding == "deflate":
+            # Many servers leave out the frame that belongs around deflated data.
+            kind = 15 if body[:1] == b"\x78" else -15
+        elif coding == "identity":
+            continue
+        else:
+            return None
+        try:
+            body = zlib.decompressobj(kind).decompress(body)
+        except zlib.error:
+            return None
+    return body
 
 
 def decoded(body: bytes, content_type: str) -> str:
@@ -83,11 +125,11 @@ def derived(kind: str, source: dict[str, str], content_type: str, block: bytes)
 def records_of(source: dict[str, str], block: bytes) -> list[dict]:
     """The metadata record of one response and, for text, its conversion record."""
     status, http, body = http_parts(block)
-    kind = http.get("content-type", "")
-    fields = [("source-status", status), *((f"source-{k}", v) for k, v in http.items()),
+    kind = dict(http).get("content-type", "")
+    fields = [("source-status", status), *((f"source-{k}", v) for k, v in http),
               ("source-block-digest", source.get("WARC-Block-Digest") or digest(block)),
               ("source-payload-digest", source.get("WARC-Payload-Digest") or digest(body))]
-    texts = []
+    texts, body = [], payload(http, body)
     if body and (not kind or re.match(r"(?i)text/|application/xhtml", kind)):
         page = decoded(body, kind)
         markup = not re.match(r"(?i)text/plain", kind)

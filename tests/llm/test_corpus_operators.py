@@ -234,3 +234,39 @@ def test_empty_tables(spark):
     path = new_work_dir(spark, "no-tokens")
     token_files.write_tokens(docs, bpe.read_tokenizer(), path)
     assert token_files.token_positions(spark, path).count() == 0
+
+
+def test_training_without_examples(spark):
+    docs = table(spark, [prose(1, 20), None])
+    for some in (docs, docs.limit(0)):
+        model = quality.train_quality(some, spark.createDataFrame([(0, 2)], "doc_id long, grade int"))
+        assert model is None
+        rows = quality.score_quality(some, model, 1).collect()
+        assert all(r["accepted"] and r["expected_grade"] is None for r in rows)
+        model = toxicity.train_toxicity(some, docs.select("doc_id").limit(0), prior=0.25)
+        scores = some.select(toxicity.toxicity(F.col("text"), model)).collect()
+        assert len(rows) == len(scores) and all(abs(r[0] - 0.25) < 1e-9 for r in scores)
+
+
+def test_one_row_per_group_with_odd_ids(spark):
+    a, b, c = (prose(i, 80) for i in (11, 12, 13))
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (5, c)]
+    got = simhash.one_per_group(spark.createDataFrame(rows, "doc_id long, text string"), 3, 3).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(1, a), (None, b), (5, c)], key=str)
+
+
+def test_warc_codings_and_repeated_headers():
+    import gzip
+    page = b"<p>one</p>" * 50
+    packed = gzip.compress(page)
+    chunks = b"".join(b"%x\r\n%s\r\n" % (len(p), p) for p in (packed[:9], packed[9:])) + b"0\r\n\r\n"
+    cases = [("gzip", "chunked", chunks, page), ("gzip", "", packed, page), ("gzip", "", page, page),
+             ("deflate", "", zlib.compress(page), page), ("deflate", "", zlib.compress(page)[2:-4], page),
+             ("", "chunked", page, page), ("br", "", b"x", None), ("gzip", "", b"\x1f\x8bbroken", None)]
+    for content, transfer, body, expected in cases:
+        http = [("content-encoding", content), ("transfer-encoding", transfer)]
+        assert warc.payload(http, body) == expected
+    head = b"HTTP/1.1 200 OK\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2\r\nContent-Encoding: gzip\r\n\r\n"
+    metadata, text = warc.records_of({}, head + packed)
+    assert metadata["block"].count(b"source-set-cookie: ") == 2
+    assert text["block"].decode().split() == ["one"] * 50
