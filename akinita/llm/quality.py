@@ -7,7 +7,7 @@ are selected.
 
 Edge cases: null and empty texts have no features and get the score of the thresholds
 alone; repeated rows get equal scores; ratings may miss grades in between; with fewer than
-two grades among the ratings there is nothing to order and training raises ``ValueError``.
+two grades among the rated documents nothing is learned and every document is accepted.
 Extra columns of the input stay as they are, except that columns named like the outputs
 are replaced.
 """
@@ -29,6 +29,8 @@ from akinita.session import table_path
 DIMENSIONS = 1 << 16
 TRAINING_ROWS = 6000
 ACCEPT_PROBABILITY = 0.5
+#: Bucket of words that repeat the word before them.
+REPEATED = crc32(b"word repeated") % DIMENSIONS
 
 
 def word_features(words: list[str]) -> np.ndarray:
@@ -45,16 +47,23 @@ def word_features(words: list[str]) -> np.ndarray:
     return np.array(out, np.int64).reshape(-1, 2) % DIMENSIONS
 
 
+def repeats(words: Words) -> np.ndarray:
+    """Per text, how many words repeat the word before them."""
+    again = np.append(False, words.codes[1:] == words.codes[:-1])[:len(words.codes)]
+    again[words.offsets[:-1][words.counts() > 0]] = False
+    return sums(again.astype(np.float64), words.offsets)
+
+
 def sparse_rows(texts: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Per text the feature buckets and their values; each text's values sum to 2."""
+    """Per text the feature buckets and their values, which are shares of its words."""
     buckets, values = [], []
     for part in text_slices(texts):
         words = Words(part)
         table = word_features(words.distinct)
-        for a, b in zip(words.offsets, words.offsets[1:]):
+        for a, b, again in zip(words.offsets, words.offsets[1:], repeats(words)):
             found, n = np.unique(table[words.codes[a:b]], return_counts=True)
-            buckets.append(found.astype(np.int32))
-            values.append((n / max(1, b - a)).astype(np.float32))
+            buckets.append(np.append(found, REPEATED).astype(np.int32))
+            values.append((np.append(n, again) / max(1, b - a)).astype(np.float32))
     return buckets, values
 
 
@@ -71,7 +80,8 @@ class OrdinalModel:
         for part in text_slices(texts):
             words = Words(part)
             weight = self.weights[word_features(words.distinct)].sum(axis=1)
-            out.append(sums(weight[words.codes], words.offsets) / np.maximum(1, words.counts()))
+            total = sums(weight[words.codes], words.offsets) + self.weights[REPEATED] * repeats(words)
+            out.append(total / np.maximum(1, words.counts()))
         return np.concatenate(out) if out else np.zeros(0)
 
     def at_least(self, scores: np.ndarray) -> np.ndarray:
@@ -80,7 +90,7 @@ class OrdinalModel:
 
 
 def fit_ordinal(buckets: list[np.ndarray], values: list[np.ndarray], ratings: np.ndarray,
-                rounds: int = 300, rate: float = 0.1, decay: float = 1e-6) -> OrdinalModel:
+                rounds: int = 300, rate: float = 0.1, decay: float = 1e-4) -> OrdinalModel:
     """Maximum likelihood by Adam. The thresholds stay ordered because all but the first are
     stored as logarithms of their distance from the one before."""
     grades, y = np.unique(ratings, return_inverse=True)

@@ -270,3 +270,12 @@ def test_warc_codings_and_repeated_headers():
     metadata, text = warc.records_of({}, head + packed)
     assert metadata["block"].count(b"source-set-cookie: ") == 2
     assert text["block"].decode().split() == ["one"] * 50
+
+
+def test_quality_rejects_repeated_words_it_never_saw(spark):
+    """Texts that stutter are poor whichever word they repeat."""
+    texts = [prose(i, 60) for i in range(30)] + [" ".join([f"word{i}"] * 60) for i in range(30)]
+    ratings = spark.createDataFrame([(i, int(i < 30)) for i in range(60) if i % 30 < 20], "doc_id long, grade int")
+    docs = table(spark, texts)
+    scored = quality.score_quality(docs, quality.train_quality(docs, ratings), 1).collect()
+    assert all(r["accepted"] == (r["doc_id"] < 30) for r in scored)
