@@ -395,9 +395,8 @@ def listing_history(spark: SparkSession, folder: str) -> DataFrame:
     Keep-first keeps one row per code; this keeps the movement it hides (reposts, price
     changes). All figures are aggregates with partial aggregation, so a code seen on a
     large share of all pages is reduced inside each task."""
-    accepted = C.clean_listings(_ads(spark, folder), compat=False).where(F.col("code").isNotNull())
-    ads = _ads(spark, folder).select("seq", "fetched_at").dropDuplicates(["seq"])
-    rows = accepted.select("code", "url", "seq", "crawl_id", "price").join(ads, "seq")
+    judged = C.judge_raw(X.raw_records(_ads(spark, folder)), compat=False, keep=["fetched_at"])
+    rows = judged.where(F.col("reject_reason").isNull() & F.col("code").isNotNull())
     return rows.groupBy("code").agg(
         F.count(F.lit(1)).alias("pages"),
         F.count_distinct("url").alias("urls"),
