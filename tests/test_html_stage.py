@@ -1,5 +1,12 @@
 """The single-pass HTML reading: lenient tree rules and the fields it collects."""
 
+import random
+import re
+
+import pyarrow as pa
+import pytest
+
+from akinita.functions import html_stage
 from akinita.functions.html_stage import scan_ad_page, scan_index_page
 
 BASE_AD = """<h1>Δυάρι 50 τ.μ.</h1>
@@ -102,3 +109,29 @@ def test_unknown_declaration_and_unfinished_tail_lose_nothing():
     assert found["title"] == "Flat"
     assert found["attrs"] == {"A": "1"}
     assert found["text"] == "FlatA1AT&T"
+
+
+def test_plain_pages_read_like_the_parser(monkeypatch):
+    """Made-up pages, most of them broken, give the same whether or not their tags are cut by the
+    regular expression."""
+    pick = random.Random(3)
+    parts = ["<p>", "</p>", "<br/>", "<dl class=\"attribute\">", "</dl>", "<dt>", "<dd>", "a &amp", ";", "<",
+             "<script>", "x=\"</p>\"", "</script>", "<title>", "</title>", "<!-- x -->", "<!--", "-->", "é\n",
+             "<a class=\"btn btn-secondary\" href=\"?a=1&amp;b=2\">", "</a>", "<h1>", "</h1>", "<P>",
+             "<td class=\"value\">", "<td class='title'>", "</td>", "<input disabled />", "<![CDATA["]
+    pages = ["".join(pick.choices(parts, k=pick.randrange(1, 12))) for _ in range(3000)]
+    fast = [scan_ad_page(page, keep_text=True) for page in pages]
+    monkeypatch.setattr(html_stage, "PLAIN_MARKUP", re.compile("(a)(a)(a)(a)(a)(a)(?!)"))
+    assert fast == [scan_ad_page(page, keep_text=True) for page in pages]
+
+
+def test_pages_are_held_in_small_pieces():
+    html = ["x" * 1000, None, "y" * 5000, "z", "z", None] * 50
+    batch = pa.RecordBatch.from_pydict({"seq": list(range(300)), "html": html})
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(html_stage, "PIECE_BYTES", 10_000)
+        for scan in (lambda b: html_stage._ad_batches(b, "html", ["seq"], False),
+                     lambda b: html_stage._index_batches(b, "html", ["seq"])):
+            out = list(scan([batch, batch.slice(0, 0)]))
+            assert max(b.num_rows for b in out) < 20
+            assert [x for b in out for x in b.column("seq").to_pylist()] == list(range(300))
