@@ -1,58 +1,63 @@
 """Streaming link discovery over arriving listing pages.
 
-Listing pages are landed by the stream into a table partitioned by visit. For every
-visit a micro-batch touches, that visit's sightings (its kept links at their first
-card) are recomputed from all its landed pages and replace the visit's partition, so a
-late page of an old visit corrects its sightings, and a re-run batch rewrites the same
-partitions. The first sighting of a URL across visits, in (start, visit, page, card)
-order, is a grouped minimum over the sightings; the starting ledger holds the URLs
-seen before. Nothing is forgotten, so no watermark is used.
+Each micro-batch parses its own listing pages and keeps their cards. For the visits it touches,
+the sightings (a visit's kept links at their first card) are worked out again from all their
+cards, so a late page of an old visit corrects them. Cards and sightings lie in hash buckets by
+visit (:mod:`akinita.sources.buckets`), so the number of files follows the micro-batches, not the
+visits; a micro-batch becomes visible as a whole and is skipped if it is run again.
+
+The first sighting of a URL across visits, in (start, visit, page, card) order, is a grouped
+minimum over the sightings; the starting ledger holds the URLs seen before. Nothing is forgotten,
+so no watermark is used.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from akinita import schema
 from akinita.operators import discover as D
-from akinita.sources.store import path_exists
+from akinita.session import materialize
+from akinita.sources.buckets import Buckets
+from akinita.streaming.ingest import CARDS
 from akinita.streaming.source import read_stream
 
-
-def land_batch(batch: DataFrame, landed: str) -> DataFrame:
-    """Append the batch's listing pages, partitioned by visit. Copies are harmless:
-    the earliest status-200 fetch of a page is chosen among identical rows."""
-    batch.write.mode("append").partitionBy("crawl_id").parquet(landed)
-    return batch.select("crawl_id").distinct()
+SIGHTINGS = T.StructType([
+    T.StructField("url", T.StringType()), T.StructField("started_at", T.TimestampType()),
+    T.StructField("page_no", T.IntegerType()), T.StructField("card_pos", T.IntegerType()),
+    T.StructField("crawl_id", T.LongType())])
 
 
-def sightings_of(spark: SparkSession, landed: str, crawls: DataFrame, touched: DataFrame) -> DataFrame:
-    pages = spark.read.schema(schema.INDEX_PAGES).parquet(landed).join(touched, "crawl_id", "left_semi")
-    links = D.distinct_links(D.kept_links(pages, crawls))
+def sightings_of(cards: DataFrame, crawls: DataFrame) -> DataFrame:
+    pages = D.until_first_empty_page(D.chosen_fetches(cards))
+    links = D.distinct_links(D.page_links(pages, crawls))
     return (links.join(crawls.select("crawl_id", "started_at"), "crawl_id")
-            .select("url", "started_at", "page_no", "card_pos", "crawl_id"))
+            .select(*SIGHTINGS.names))
 
 
-def discover_batch(spark, batch, batch_id, work, crawls):
-    touched = land_batch(batch, f"{work}/landed").cache()
-    try:
-        sightings = sightings_of(spark, f"{work}/landed", crawls, touched)
-        (sightings.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("crawl_id").parquet(f"{work}/sightings"))
-    finally:
-        touched.unpersist()
+def discover_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work: str,
+                   crawls: DataFrame) -> None:
+    state = Buckets(spark, f"{work}/state")
+    if batch_id <= state.batch:
+        return
+    write = state.start()
+    visit = F.col("crawl_id")
+    new = materialize(D.scan_fetches(batch).select(*CARDS.names), f"{work}/parsed/{write}")
+    touched = state.touched(new, visit)
+    # Copies of a fetch are harmless: the earliest status-200 one of a page is chosen.
+    state.replace("cards", state.read("cards", CARDS, touched).unionByName(new), visit, touched)
+    state.replace("sightings", sightings_of(state.read("cards", CARDS, touched), crawls), visit, touched)
+    state.commit(batch_id)
 
 
 def first_sightings(spark: SparkSession, work: str, ledger: DataFrame) -> DataFrame:
     """One row per URL not in the ledger, with the visit and page that saw it first."""
-    if not path_exists(spark, f"{work}/sightings"):
-        return spark.createDataFrame([], "url string, crawl_id bigint, page_no int")
-    s = spark.read.parquet(f"{work}/sightings")
     first = F.min(F.struct("started_at", "crawl_id", "page_no", "card_pos"))
-    return (s.join(ledger, "url", "left_anti").groupBy("url").agg(first.alias("f"))
-            .select("url", F.col("f.crawl_id").cast("bigint").alias("crawl_id"),
-                    F.col("f.page_no").alias("page_no")))
+    return (Buckets(spark, f"{work}/state").read("sightings", SIGHTINGS)
+            .join(ledger, "url", "left_anti").groupBy("url").agg(first.alias("f"))
+            .select("url", "f.crawl_id", "f.page_no"))
 
 
 def run_discover_stream(spark: SparkSession, index_pages_path: str, crawls: DataFrame,

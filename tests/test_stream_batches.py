@@ -1,5 +1,6 @@
 """Streams fed in several arrivals, with a restart in between, end where batch ends."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -8,13 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from akinita import jobs
+from akinita import jobs, schema
 from akinita.plans import ingest as I
 from akinita.session import new_work_dir, table_path
 from akinita.sources import landed
 from akinita.sources.buckets import Buckets
+from akinita.streaming import discover
 from akinita.streaming.clean import run_clean_stream
 from akinita.streaming.ingest import StreamedListings, run_ingest_stream
+from tests.helpers import T0, index_html
 
 
 def _split(src, dst_dir, order_col, parts):
@@ -151,3 +154,21 @@ def test_write_replaces_only_touched_buckets(spark):
     left = Buckets(spark, folder).read("rows", schema)
     assert left.where("k = 3").isEmpty() and 0 < left.count() < 40
     assert Buckets(spark, folder, number=1).read("rows", schema).count() == 40
+
+
+def test_discovery_files_do_not_follow_the_visits(spark):
+    """Many visits in one micro-batch; the next one brings an earlier page of an old visit."""
+    crawls = spark.createDataFrame([(i, "s", "c", 1, T0 + dt.timedelta(days=i), None) for i in range(300)],
+                                   schema.CRAWLS)
+    page = lambda i, no, hrefs: (i, no, f"p{i}-{no}", 200, T0 + dt.timedelta(days=i), index_html(hrefs))
+    first = spark.createDataFrame([page(i, 2, ["/a", f"/{i}"]) for i in range(300)], schema.INDEX_PAGES)
+    late = spark.createDataFrame([page(7, 1, ["/new", "/299"])], schema.INDEX_PAGES)
+    work, ledger = new_work_dir(spark, "discover"), spark.createDataFrame([("s/5",)], "url string")
+    discover.discover_batch(spark, first, 0, work, crawls)
+    files = [f for _, _, names in os.walk(work) for f in names if f.endswith(".parquet")]
+    assert len(files) < 200
+    for _ in range(2):  # a batch that is run again changes nothing
+        discover.discover_batch(spark, late, 1, work, crawls)
+    got = {r["url"]: (r["crawl_id"], r["page_no"]) for r in discover.first_sightings(spark, work, ledger).collect()}
+    assert got == {**{f"s/{i}": (i, 2) for i in range(299) if i != 5}, "s/a": (0, 2), "s/new": (7, 1),
+                   "s/299": (7, 1)}
