@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from akinita import session
 from akinita.llm import (bpe, components, leaks, lines, private_data, quality, simhash,
                          token_files, toxicity, vectors, warc)
 from akinita.session import new_work_dir
@@ -112,6 +113,15 @@ def test_line_dedup(spark):
     assert got == {0: f"{long}\nfirst", 1: "second\n--\n--", 2: "", 3: None, 4: "", 5: ""}
 
 
+def test_line_dedup_leaves_little_on_disk(spark, tmp_path, monkeypatch):
+    """Of the tables that the search writes only the lines to cut stay; the result reads them."""
+    monkeypatch.setattr(lines, "new_work_dir", lambda _, purpose: f"{tmp_path}/{purpose}")
+    monkeypatch.setattr(session, "new_work_dir", lambda _, purpose: f"{tmp_path}/{purpose}")
+    found = lines.deduplicate_lines(table(spark, ["some line\nown", "some line"]))
+    assert [p.name for p in tmp_path.iterdir()] == ["surplus"]
+    assert {r["text"] for r in found.collect()} == {"some line\nown", ""}
+
+
 def test_similar_lines_are_found(spark):
     """Of made-up pairs of lines with one or a fifth of their words changed, nearly all that a
     direct comparison finds similar lose a line, at every length."""
